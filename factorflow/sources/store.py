@@ -98,21 +98,48 @@ class StageStore:
             raise ValueError(f"refusing to delete {path}: not a scratch folder of this store")
         self._fs.delete(path)
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Swap stage `name` for the contents of `df`, which may read the old table.
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+    ) -> str:
+        """Swap the folder `name` for the contents of `df`, which may read the old one.
 
         `df` is first committed in full to a new folder; only then is the old
-        table moved aside and the new one renamed into its place.
+        folder moved aside into a retired scratch folder and the new one renamed
+        into its place. Returns the folder path.
         """
         final = self.path(name)
         attempt = self.scratch(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(attempt)
+        writer.save(attempt)
         retired = self.scratch(f"{name}-retired")
         if self._fs.exists(final) and not self._fs.rename(final, retired):
             raise RuntimeError(f"could not retire {final}")
         if not self._fs.rename(attempt, final):
             raise RuntimeError(f"could not commit stage table {final}")
-        return self.read(name)
+        if self._fs.exists(retired):
+            self.remove_own(retired)
+        return final
+
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace, in the partitioned table `name`, exactly the partitions present in `df`.
+
+        `df` may read the table itself: it is committed to a scratch folder
+        first, and the partition overwrite then reads that copy.
+        """
+        staged = self.scratch(name)
+        df.write.mode("errorifexists").parquet(staged)
+        (
+            self.spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.path(name))
+        )
+        self.remove_own(staged)

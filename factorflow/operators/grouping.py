@@ -23,7 +23,7 @@ def keep_latest(
     A row_number filter: Spark plans it with a per-partition group limit before
     the shuffle, so repeated deliveries of one key are cut down map-side.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 

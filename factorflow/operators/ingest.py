@@ -27,6 +27,16 @@ BAR_COLUMNS = (
 RATIO_COLUMNS = ("pe", "pe_ttm", "pb", "ps_ttm", "dv_ttm", "total_mv")
 # Delivery columns kept in stored tables so that later batches can be merged.
 DELIVERY_COLUMNS = ("fetched_at", "extract_id")
+# Which delivery of a bar wins: the latest fetched_at, then the larger
+# extract_id. One response can hold two different rows for one symbol and
+# date; the remaining columns then decide, larger first and NULL last, so the
+# pick never depends on the order rows arrive in.
+BAR_PRECEDENCE = (
+    "fetched_at", "extract_id", "volume", "amount", "close", "open",
+    "high", "low", "turnover", "amplitude", "pct_change", "change",
+)
+# The same rule for valuation ratios.
+RATIO_PRECEDENCE = ("fetched_at", "extract_id", "pe_ttm", "pb", "pe", "ps_ttm", "dv_ttm", "total_mv")
 
 
 def index_members(constituents: DataFrame, index_codes: Sequence[str] | None = None) -> DataFrame:
@@ -102,7 +112,7 @@ def ingest_daily_bars(
         .join(universe_codes(universe), "ts_code", "left_semi")
         .join(bad_bar_extracts(stock_daily), "extract_id", "left_anti")
     )
-    out = keep_latest(rows, ["ts_code", "trade_date"])
+    out = keep_latest(rows, ["ts_code", "trade_date"], BAR_PRECEDENCE)
     cols = ["ts_code", "trade_date", *BAR_COLUMNS]
     return out.select(*cols, *DELIVERY_COLUMNS) if keep_delivery else out.select(*cols)
 
@@ -130,7 +140,7 @@ def ingest_valuation(
         .where(F.col("trade_date").between(F.lit(start), F.lit(end)))
         .join(universe_codes(universe), "ts_code", "left_semi")
     )
-    out = keep_latest(rows, ["ts_code", "trade_date"])
+    out = keep_latest(rows, ["ts_code", "trade_date"], RATIO_PRECEDENCE)
     cols = ["ts_code", "trade_date", *RATIO_COLUMNS]
     return out.select(*cols, *DELIVERY_COLUMNS) if keep_delivery else out.select(*cols)
 
@@ -142,7 +152,7 @@ def ingest_index_bars(
     rows = index_daily.where(
         (F.col("symbol") == symbol) & F.col("date").between(F.lit(start), F.lit(end))
     ).withColumnRenamed("date", "trade_date")
-    return keep_latest(rows, ["trade_date"]).select(
+    return keep_latest(rows, ["trade_date"], ("fetched_at", "extract_id", "close", "volume")).select(
         "trade_date", "open", "high", "low", "close", "volume"
     )
 
@@ -224,11 +234,12 @@ def validate_valuation(
     """
     members = universe_codes(universe).withColumn("_member", F.lit(True))
     w = Window.partitionBy("ts_code", "trade_date").orderBy(
-        F.col("fetched_at").desc(), F.col("extract_id").desc()
+        *[F.col(c).desc() for c in RATIO_PRECEDENCE]
     )
     rows = (
         valuation.select(
-            "extract_id", normalize_code("ts_code").alias("ts_code"), "trade_date", "fetched_at"
+            "extract_id", normalize_code("ts_code").alias("ts_code"), "trade_date", "fetched_at",
+            *RATIO_COLUMNS,
         )
         .join(members, "ts_code", "left")
         .withColumn("_rank", F.row_number().over(w))

@@ -31,6 +31,14 @@ def parsed_date(col: str) -> str:
 
 BARS = "open, close, high, low, volume, amount, amplitude, pct_change, change, turnover"
 RATIOS = "pe, pe_ttm, pb, ps_ttm, dv_ttm, total_mv"
+BAR_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("fetched_at", "extract_id", "volume", "amount", "close", "open", "high", "low",
+              "turnover", "amplitude", "pct_change", "change")
+)
+RATIO_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("fetched_at", "extract_id", "pe_ttm", "pb", "pe", "ps_ttm", "dv_ttm", "total_mv")
+)
 PANEL = f"ts_code, trade_date, {BARS}, {RATIOS}, market_cap"
 
 
@@ -59,7 +67,7 @@ raw_bars AS (
 bad_extracts AS (SELECT DISTINCT extract_id FROM raw_bars WHERE trade_date IS NULL),
 bars AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ts_code, trade_date ORDER BY fetched_at DESC, extract_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ts_code, trade_date ORDER BY {BAR_ORDER}) AS rn
     FROM raw_bars
     WHERE trade_date BETWEEN {START} AND {END}
       AND ts_code IN (SELECT code FROM members)
@@ -69,8 +77,7 @@ bars AS (
 val AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT {normalized('ts_code')} AS ts_code, trade_date, {RATIOS}, extract_id, fetched_at,
-           row_number() OVER (PARTITION BY {normalized('ts_code')}, trade_date
-                              ORDER BY fetched_at DESC, extract_id DESC) AS rn
+           row_number() OVER (PARTITION BY {normalized('ts_code')}, trade_date ORDER BY {RATIO_ORDER}) AS rn
     FROM valuation
     WHERE trade_date BETWEEN {START} AND {END}
       AND {normalized('ts_code')} IN (SELECT code FROM members)
@@ -79,7 +86,7 @@ val AS (
 idx AS (
   SELECT trade_date, open, high, low, close, volume FROM (
     SELECT date AS trade_date, open, high, low, close, volume,
-           row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, extract_id DESC) AS rn
+           row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, extract_id DESC, close DESC, volume DESC NULLS LAST) AS rn
     FROM index_daily WHERE symbol = {sym} AND date BETWEEN {START} AND {END}
   ) WHERE rn = 1
 )"""
@@ -378,7 +385,7 @@ SELECT extract_id, ts_code, trade_date, fetched_at, reason FROM (
     WHEN trade_date NOT BETWEEN {START} AND {END} THEN 'out_of_window'
     WHEN rn > 1 THEN 'superseded' END AS reason
   FROM (SELECT extract_id, {normalized('ts_code')} AS ts_code, trade_date, fetched_at,
-               row_number() OVER (PARTITION BY {normalized('ts_code')}, trade_date ORDER BY fetched_at DESC, extract_id DESC) AS rn
+               row_number() OVER (PARTITION BY {normalized('ts_code')}, trade_date ORDER BY {RATIO_ORDER}) AS rn
         FROM valuation)
 ) WHERE reason IS NOT NULL
 """

@@ -12,7 +12,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorflow import __version__
 from factorflow.plans.pipeline import Pipeline
+from factorflow.sources.landed import LandedTables
 from factorflow.settings import Settings
 from factorflow.sources.store import StageStore, storage_root
 
@@ -40,8 +42,15 @@ STAGES = (
 
 
 def run_store(spark: SparkSession, folder: str, settings: Settings = Settings()) -> StageStore:
-    """The store of a run over `folder` with `settings`: the same folder on every rerun."""
-    tag = hashlib.sha1(f"{folder.rstrip('/')}|{settings}".encode()).hexdigest()[:16]
+    """The store of a run over `folder` with `settings`: the same folder on every rerun.
+
+    The folder is named by the library version, the settings and the size and
+    modification time of every landed file, so new landings or a new release
+    start a new run instead of resuming a stale one.
+    """
+    files = LandedTables(spark, folder).fingerprint()
+    key = f"{__version__}|{folder.rstrip('/')}|{settings}|{files}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     return StageStore(spark, f"{storage_root(spark)}/factorflow/run_all_stages-{tag}")
 
 

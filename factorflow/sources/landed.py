@@ -27,6 +27,26 @@ class LandedTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def fingerprint(self) -> str:
+        """Sizes and modification times of the landed files, as text.
+
+        Listed through the Hadoop file system of the folder; only metadata is read.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        parts = []
+        for name in LANDED:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                parts.append(f"{name}:absent")
+                continue
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        return ";".join(sorted(parts))
+
     @property
     def stock_daily(self) -> DataFrame:
         return self.read("stock_daily")

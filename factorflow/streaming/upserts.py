@@ -50,17 +50,18 @@ def run_upsert_stream(
     table: str,
     prepare: Callable[[DataFrame], DataFrame],
     checkpoint: str,
+    precedence: tuple[str, ...],
     files_per_batch: int = 1,
 ) -> None:
     """Merge every file landed under `landing` into the stored `table`, then stop.
 
     Runs with an available-now trigger: everything landed so far is processed
     in micro-batches of `files_per_batch` files, oldest first, and the query
-    ends. Rerunning with the same checkpoint processes only newer files.
+    ends. `precedence` orders the deliveries of one key (see `upsert`). Rerunning with the same checkpoint processes only newer files.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, table, prepare(batch), KEY)
+        upsert(store, table, prepare(batch), KEY, precedence)
 
     stream = (
         spark.readStream.schema(schema)

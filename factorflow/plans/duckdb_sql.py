@@ -422,6 +422,20 @@ SELECT run_id, feed, CAST(count(*) AS BIGINT) AS requests,
 FROM fetch_log GROUP BY run_id, feed
 """
 
+
+
+def _sweep_sql(sizes=(3, 5, 10), spacings=(1, 3, 7)) -> str:
+    parts = []
+    for n in sizes:
+        for d in spacings:
+            stmt = _with(ingest_ctes(), panel_ctes(), factor_ctes(), selection_ctes(every_days=d, top_n=n), VALUATION_CTES)
+            stmt += PERFORMANCE_SUMMARY_SQL[len(_VAL):]
+            parts.append(f"SELECT CAST({n} AS INTEGER) AS top_n, CAST({d} AS INTEGER) AS every_days, * FROM ({stmt})")
+    return "\nUNION ALL\n".join(parts)
+
+
+PORTFOLIO_PARAM_SWEEP_SQL = _sweep_sql()
+
 # Report name -> SQL stating its result.
 ORACLE_SQL: dict[str, str] = {
     "ingest_universe": INGEST_UNIVERSE_SQL,
@@ -466,4 +480,5 @@ ORACLE_SQL: dict[str, str] = {
     "evaluate_portfolio": EVALUATE_PORTFOLIO_SQL,
     "performance_summary": PERFORMANCE_SUMMARY_SQL,
     "run_all_stages": PERFORMANCE_SUMMARY_SQL,
+    "portfolio_param_sweep": PORTFOLIO_PARAM_SWEEP_SQL,
 }

@@ -14,7 +14,7 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="factorflow-tests",
-        **{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8"},
+        **{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):

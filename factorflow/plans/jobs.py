@@ -1,8 +1,9 @@
 """One job per report, each a function of (spark, folder of landed tables).
 
 Every job runs the pipeline with a fresh stage store under the session's
-`spark.checkpoint.dir`, so each stage (and the report itself) is committed as
-a table and the returned DataFrame reads that table back.
+`spark.checkpoint.dir`: the stages it needs are persisted while it runs, its
+report is committed there as a table, and the returned DataFrame reads that
+table back.
 """
 
 from __future__ import annotations
@@ -27,18 +28,19 @@ SUMMARY_OUTPUT = ["initial_value", "final_value", "total_return", "benchmark_ret
 
 def pipeline(spark: SparkSession, folder: str, job: str, settings: Settings = Settings(), keys=()) -> Pipeline:
     """A pipeline over `folder` with a fresh store for one run of `job`."""
-    return Pipeline(spark, folder, settings, StageStore.fresh(spark, job), keys)
+    return Pipeline(spark, folder, settings, StageStore.fresh(spark, job), keys, commit_stages=True)
 
 
 def _report(p: Pipeline, name: str, df: DataFrame) -> DataFrame:
-    """Commit a report table to the pipeline's store and read it back."""
-    return p.store.stage(name, lambda: df)
+    """Commit a report table to the pipeline's store, release the stages, and read it back."""
+    return p.commit(name, df)
 
 
 # ---- ingest -----------------------------------------------------------------
 def ingest_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Members of index 000300 on its latest snapshot, one row per normalized code."""
-    return pipeline(spark, folder, "ingest_universe").universe.select("code", "name", "position")
+    p = pipeline(spark, folder, "ingest_universe")
+    return _report(p, "universe", p.universe.select("code", "name", "position"))
 
 
 def limit_universe(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -49,22 +51,26 @@ def limit_universe(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 def ingest_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table: one bar per member and date in the window, latest delivery."""
-    return pipeline(spark, folder, "ingest_daily_bars").bars.select(*BAR_OUTPUT)
+    p = pipeline(spark, folder, "ingest_daily_bars")
+    return _report(p, "bars", p.bars).select(*BAR_OUTPUT)
 
 
 def ingest_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """The valuation table: one ratio row per member and date in the window, latest delivery."""
-    return pipeline(spark, folder, "ingest_valuation").valuation.select(*VALUATION_OUTPUT)
+    p = pipeline(spark, folder, "ingest_valuation")
+    return _report(p, "valuation", p.valuation).select(*VALUATION_OUTPUT)
 
 
 def ingest_index_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark index bars (sh000300) in the window, one row per date."""
-    return pipeline(spark, folder, "ingest_index_bars").index_bars
+    p = pipeline(spark, folder, "ingest_index_bars")
+    return _report(p, "index_bars", p.index_bars)
 
 
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per universe member: whether bars and ratios landed, and the bar days loaded."""
-    return pipeline(spark, folder, "ingest_status").status
+    p = pipeline(spark, folder, "ingest_status")
+    return _report(p, "ingest_status", p.status)
 
 
 def validate_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +103,8 @@ def resume_plan(spark: SparkSession, folder: str) -> DataFrame:
 # ---- panel ------------------------------------------------------------------
 def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The clean panel: joined, completed, median-filled, bounded, with market cap."""
-    return pipeline(spark, folder, "clean_panel").clean.select(*PANEL_OUTPUT)
+    p = pipeline(spark, folder, "clean_panel")
+    return _report(p, "clean_panel", p.clean.select(*PANEL_OUTPUT))
 
 
 def approx_daily_median_fill(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -110,7 +117,7 @@ def approx_daily_median_fill(spark: SparkSession, folder: str, accuracy: int = 1
 def sort_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Row numbers of the clean panel in (trade_date, ts_code) order."""
     p = pipeline(spark, folder, "sort_panel")
-    return cleaning.sort_panel(p.clean)
+    return _report(p, "sorted_panel", cleaning.sort_panel(p.clean))
 
 
 def export_clean_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +131,7 @@ def export_clean_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
         fmt="csv",
         options=csv_tables.CSV_WRITE_OPTIONS,
     )
+    p.release()
     back = csv_tables.read_typed_csv(spark, path, types)
     return cleaning.global_row_number(back).select("row_num", *PANEL_OUTPUT)
 
@@ -131,19 +139,20 @@ def export_clean_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean-panel row's return from the symbol's previous row."""
     p = pipeline(spark, folder, "daily_returns")
-    return factors.daily_returns(p.clean)
+    return _report(p, "daily_returns", factors.daily_returns(p.clean))
 
 
 # ---- factors ----------------------------------------------------------------
 def factor_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Value, ten-row momentum and ten-row per-symbol low volatility."""
-    return pipeline(spark, folder, "factor_panel").factors.select(*FACTOR_OUTPUT)
+    p = pipeline(spark, folder, "factor_panel")
+    return _report(p, "factor_table", p.factors.select(*FACTOR_OUTPUT))
 
 
 def factor_panel_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """Factors with volatility over ten consecutive rows of the whole panel."""
     p = pipeline(spark, folder, "factor_panel_as_coded", Settings(vol_scope="panel"))
-    return p.factors.select(*FACTOR_OUTPUT)
+    return _report(p, "factor_table", p.factors.select(*FACTOR_OUTPUT))
 
 
 def factor_panel_incremental(
@@ -162,6 +171,7 @@ def factor_panel_incremental(
     p = pipeline(spark, folder, "factor_panel_incremental")
     month = factors.factor_panel_range(p.clean, start, end)
     p.store.overwrite_partitions("factor_table", with_month(month.select(*FACTOR_OUTPUT)), [MONTH])
+    p.release()
     stored = p.store.read("factor_table")
     return stored.where(F.col("trade_date").between(F.lit(start), F.lit(end))).select(*FACTOR_OUTPUT)
 
@@ -169,47 +179,50 @@ def factor_panel_incremental(
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """First and last factor date."""
     p = pipeline(spark, folder, "date_bounds")
-    return portfolio.date_bounds(p.factors)
+    return _report(p, "date_bounds", portfolio.date_bounds(p.factors))
 
 
 # ---- selection --------------------------------------------------------------
 def rebalance_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every third calendar day from the first factor date, where factor rows exist."""
-    return pipeline(spark, folder, "rebalance_dates").rebalance_dates
+    p = pipeline(spark, folder, "rebalance_dates")
+    return _report(p, "rebalance_dates", p.rebalance_dates)
 
 
 def rebalance_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per rebalance date: factor z-scores, their sum and the rank of each stock."""
-    return pipeline(spark, folder, "rebalance_scores").scores
+    p = pipeline(spark, folder, "rebalance_scores")
+    return _report(p, "scores", p.scores)
 
 
 def build_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """The holdings table: the five best stocks per rebalance date at weight 0.2."""
-    return pipeline(spark, folder, "build_portfolio").holdings
+    p = pipeline(spark, folder, "build_portfolio")
+    return _report(p, "holdings", p.holdings)
 
 
 def held_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Every symbol held at least once."""
     p = pipeline(spark, folder, "held_symbols")
-    return portfolio.held_symbols(p.holdings)
+    return _report(p, "held_symbols", portfolio.held_symbols(p.holdings))
 
 
 def exited_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols sold out at each rebalance."""
     p = pipeline(spark, folder, "exited_positions")
-    return portfolio.exited_positions(p.holdings)
+    return _report(p, "exited_positions", portfolio.exited_positions(p.holdings))
 
 
 def holding_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols entered and exited and one-way weight turnover at each rebalance."""
     p = pipeline(spark, folder, "holding_turnover")
-    return portfolio.holding_turnover(p.holdings)
+    return _report(p, "holding_turnover", portfolio.holding_turnover(p.holdings))
 
 
 def multi_index_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The selection run within each index's own universe, in one plan keyed by index."""
     p = pipeline(spark, folder, "multi_index_selection", keys=("index_code",))
-    return p.holdings.select("index_code", "ts_code", "trade_date", "weight")
+    return _report(p, "holdings", p.holdings.select("index_code", "ts_code", "trade_date", "weight"))
 
 
 def vol_scope_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,13 +236,14 @@ def vol_scope_overlap(spark: SparkSession, folder: str) -> DataFrame:
 # ---- valuation --------------------------------------------------------------
 def valuation_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Dates the portfolio is valued on."""
-    return pipeline(spark, folder, "valuation_calendar").calendar
+    p = pipeline(spark, folder, "valuation_calendar")
+    return _report(p, "calendar", p.calendar)
 
 
 def holding_periods(spark: SparkSession, folder: str) -> DataFrame:
     """When each rebalance signal takes effect and until when."""
     p = pipeline(spark, folder, "holding_periods")
-    return p.periods.select("signal_date", "start_date", "end_date")
+    return _report(p, "holding_periods", p.periods.select("signal_date", "start_date", "end_date"))
 
 
 def asof_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +255,7 @@ def asof_prices(spark: SparkSession, folder: str) -> DataFrame:
 def period_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Return and starting capital of each holding period."""
     p = pipeline(spark, folder, "period_returns")
-    return p.period_returns.select("signal_date", "start_date", "period_return", "start_capital")
+    return _report(p, "period_returns", p.period_returns.select("signal_date", "start_date", "period_return", "start_capital"))
 
 
 def rebalance_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,12 +266,14 @@ def rebalance_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """The daily comparison table: nav and index, rebased to 100, and the excess."""
-    return pipeline(spark, folder, "evaluate_portfolio").daily.select(*DAILY_OUTPUT)
+    p = pipeline(spark, folder, "evaluate_portfolio")
+    return _report(p, "daily_comparison", p.daily.select(*DAILY_OUTPUT))
 
 
 def performance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Start and end capital, strategy and index return, and the excess return."""
-    return pipeline(spark, folder, "performance_summary").summary.select(*SUMMARY_OUTPUT)
+    p = pipeline(spark, folder, "performance_summary")
+    return _report(p, "summary", p.summary.select(*SUMMARY_OUTPUT))
 
 
 def portfolio_param_sweep(
@@ -274,23 +290,22 @@ def portfolio_param_sweep(
     """
     keys = ("top_n", "every_days")
     p = pipeline(spark, folder, "portfolio_param_sweep")
-    grids = p.store.stage("sweep_dates", lambda: portfolio.rebalance_dates(p.factors, list(spacings)))
-    scores = p.store.stage(
-        "sweep_scores", lambda: portfolio.rebalance_scores(p.factors, grids.select("trade_date").distinct())
-    )
-    holdings = p.store.stage(
+    stage = p._stage
+    grids = stage("sweep_dates", lambda: portfolio.rebalance_dates(p.factors, list(spacings)))
+    scores = stage("sweep_scores", lambda: portfolio.rebalance_scores(p.factors, grids.select("trade_date").distinct()))
+    holdings = stage(
         "sweep_holdings",
         lambda: portfolio.build_portfolio_sizes(scores.join(grids, "trade_date"), sizes, ["every_days"]),
     )
     pairs = F.array(*[F.struct(F.lit(n).alias("top_n"), F.lit(d).alias("every_days")) for n in sizes for d in spacings])
     index = p.index_bars.withColumn("_pair", F.explode(pairs)).select("_pair.*", *p.index_bars.columns)
-    bars = p.store.stage("sweep_held_bars", lambda: performance.held_bars(p.clean, holdings, keys))
-    cal = p.store.stage("sweep_calendar", lambda: performance.valuation_calendar(bars, index, keys))
-    periods = p.store.stage("sweep_periods", lambda: performance.holding_periods(holdings, cal, keys))
-    priced = p.store.stage("sweep_priced", lambda: performance.priced_targets(holdings, periods, bars, keys))
+    bars = stage("sweep_held_bars", lambda: performance.held_bars(p.clean, holdings, keys))
+    cal = stage("sweep_calendar", lambda: performance.valuation_calendar(bars, index, keys))
+    periods = stage("sweep_periods", lambda: performance.holding_periods(holdings, cal, keys))
+    priced = stage("sweep_priced", lambda: performance.priced_targets(holdings, periods, bars, keys))
     cash = p.settings.initial_cash
-    returns = p.store.stage("sweep_returns", lambda: performance.period_returns(periods, priced, cash, keys))
-    daily = p.store.stage(
+    returns = stage("sweep_returns", lambda: performance.period_returns(periods, priced, cash, keys))
+    daily = stage(
         "sweep_daily",
         lambda: performance.evaluate_portfolio(cal, periods, returns, priced, bars, index, cash, keys),
     )
@@ -319,7 +334,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         df = df.withColumn("_stage", F.lit(name))
         union = df if union is None else union.unionByName(df)
     n = lambda name: F.count_if(F.col("_stage") == name).cast("bigint")
-    return union.agg(
+    counts = union.agg(
         n("members").alias("members"),
         F.count_distinct(F.when(F.col("_stage") == "bars", F.col("ts_code"))).cast("bigint").alias("bar_symbols"),
         n("bars").alias("bar_rows"),
@@ -330,3 +345,4 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         n("holdings").alias("holdings"),
         n("index").alias("index_rows"),
     )
+    return _report(p, "stage_counts", counts)

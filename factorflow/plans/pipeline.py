@@ -1,16 +1,19 @@
 """The selection pipeline over one folder of landed tables.
 
-Each stage is built once per pipeline from the stages before it. With a
-`StageStore`, every stage table is committed to the shared folder and read
-back, which cuts the lineage between stages, lets later stages read a
-materialised table instead of recomputing it, and lets a rerun resume from
-the first stage whose table is missing.
+Each stage is built once per pipeline from the stages before it and kept for
+the stages after it. With `commit_stages`, every stage table is committed to
+the store's shared folder and read back: this cuts the lineage between stages
+and lets a rerun resume from the first stage whose table is missing. Without
+it, stages are persisted (memory, spilling to disk); a lost block is
+recomputed from its short lineage, and `release` frees them once the report
+built from them has been committed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from factorflow.operators import cleaning, factors, ingest, performance, portfolio
@@ -36,25 +39,56 @@ class Pipeline:
         settings: Settings = Settings(),
         store: StageStore | None = None,
         keys: Sequence[str] = (),
+        commit_stages: bool = False,
     ):
         self.spark = spark
         self.landed = LandedTables(spark, folder)
         self.settings = settings
         self.store = store
         self.keys = tuple(keys)
+        self.commit_stages = commit_stages and store is not None
         self._built: dict[str, DataFrame] = {}
+        self._persisted: list[DataFrame] = []
 
     def with_settings(self, **changes) -> "Pipeline":
         """A pipeline with other parameters that shares this one's store and built stages."""
-        other = Pipeline(self.spark, self.landed.folder, self.settings.with_(**changes), self.store, self.keys)
+        other = Pipeline(
+            self.spark, self.landed.folder, self.settings.with_(**changes), self.store, self.keys, self.commit_stages
+        )
         other._built = self._built
+        other._persisted = self._persisted
         return other
 
     def _stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         if name not in self._built:
-            self._built[name] = self.store.stage(name, build, partition_by) if self.store else build()
+            if self.commit_stages:
+                self._built[name] = self.store.stage(name, build, partition_by)
+            else:
+                df = build().persist(StorageLevel.MEMORY_AND_DISK)
+                self._persisted.append(df)
+                self._built[name] = df
         return self._built[name]
 
+    def commit(self, name: str, df: DataFrame) -> DataFrame:
+        """Commit a report built from the stages as table `name`, then release persisted stages.
+
+        A report that is itself a committed stage table is returned as it is.
+        """
+        if self.commit_stages and any(df is built for built in self._built.values()):
+            return df
+        out = self.store.stage(name, lambda: df)
+        self.release()
+        return out
+
+    def release(self) -> None:
+        """Free persisted stages; later use of them recomputes from the landed tables."""
+        if not self._persisted:
+            return
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+        self._built.clear()
+
     # ---- ingest -------------------------------------------------------------
     @property
     def members(self) -> DataFrame:

@@ -66,7 +66,7 @@ def run_all_stages(
     `stop_after` ends the run after that stage is committed, as an operator
     would interrupt it.
     """
-    p = Pipeline(spark, folder, settings, store or run_store(spark, folder, settings))
+    p = Pipeline(spark, folder, settings, store or run_store(spark, folder, settings), commit_stages=True)
     for stage in STAGES:
         getattr(p, stage)
         if stage == stop_after:

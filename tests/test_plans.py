@@ -15,7 +15,7 @@ def plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def pipe(spark):
-    return Pipeline(spark, data_dir("sf0.001"), store=StageStore.fresh(spark, "plan-tests"))
+    return Pipeline(spark, data_dir("sf0.001"), store=StageStore.fresh(spark, "plan-tests"), commit_stages=True)
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ from oracle import data_dir
 
 @pytest.fixture(scope="module")
 def pipe(spark):
-    return Pipeline(spark, data_dir("odd"), store=StageStore.fresh(spark, "property-tests"))
+    return Pipeline(spark, data_dir("odd"), store=StageStore.fresh(spark, "property-tests"), commit_stages=True)
 
 
 def rows(df):

@@ -423,6 +423,40 @@ FROM fetch_log GROUP BY run_id, feed
 """
 
 
+FACTOR_IC_SQL = _SEL[:-1] + """,
+nd AS (SELECT trade_date, lead(trade_date) OVER (ORDER BY trade_date) AS next_date FROM (SELECT DISTINCT trade_date FROM scores)),
+fr AS (
+  SELECT s.ts_code, s.trade_date, s.composite_score,
+         (SELECT max_by(c.close, c.trade_date) FROM clean c WHERE c.ts_code = s.ts_code AND c.trade_date <= n.next_date)
+         / (SELECT max_by(c.close, c.trade_date) FROM clean c WHERE c.ts_code = s.ts_code AND c.trade_date <= s.trade_date)
+         - 1e0 AS forward_return
+  FROM scores s JOIN nd n USING (trade_date)
+),
+ranked AS (
+  SELECT trade_date,
+         rank() OVER (PARTITION BY trade_date ORDER BY composite_score)
+           + (count(*) OVER (PARTITION BY trade_date, composite_score) - 1) / 2e0 AS rs,
+         rank() OVER (PARTITION BY trade_date ORDER BY forward_return)
+           + (count(*) OVER (PARTITION BY trade_date, forward_return) - 1) / 2e0 AS rr
+  FROM fr WHERE forward_return IS NOT NULL
+)
+SELECT trade_date, CAST(count(*) AS BIGINT) AS stocks, corr(rs, rr) AS rank_ic FROM ranked GROUP BY trade_date
+"""
+MEMBERSHIP_CHANGES_SQL = f"""
+WITH m AS (SELECT DISTINCT index_code, snapshot_date, {normalized('code')} AS code FROM index_constituents),
+s AS (
+  SELECT index_code, snapshot_date, lag(snapshot_date) OVER (PARTITION BY index_code ORDER BY snapshot_date) AS prev
+  FROM (SELECT DISTINCT index_code, snapshot_date FROM m)
+)
+SELECT s.index_code, s.snapshot_date, n.code, 'joined' AS change FROM s JOIN m n USING (index_code, snapshot_date)
+WHERE s.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM m o WHERE o.index_code = s.index_code AND o.snapshot_date = s.prev AND o.code = n.code)
+UNION ALL
+SELECT s.index_code, s.snapshot_date, o.code, 'left' FROM s JOIN m o ON o.index_code = s.index_code AND o.snapshot_date = s.prev
+WHERE NOT EXISTS (
+  SELECT 1 FROM m n WHERE n.index_code = s.index_code AND n.snapshot_date = s.snapshot_date AND n.code = o.code)
+"""
+
 
 def _sweep_sql(sizes=(3, 5, 10), spacings=(1, 3, 7)) -> str:
     parts = []
@@ -481,4 +515,6 @@ ORACLE_SQL: dict[str, str] = {
     "performance_summary": PERFORMANCE_SUMMARY_SQL,
     "run_all_stages": PERFORMANCE_SUMMARY_SQL,
     "portfolio_param_sweep": PORTFOLIO_PARAM_SWEEP_SQL,
+    "factor_ic": FACTOR_IC_SQL,
+    "membership_changes": MEMBERSHIP_CHANGES_SQL,
 }

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.operators import cleaning, factors, ingest, performance, portfolio
+from factorflow.operators import cleaning, factors, ingest, performance, portfolio, research
 from factorflow.plans.pipeline import BAR_OUTPUT, VALUATION_OUTPUT, Pipeline
 from factorflow.settings import Settings
 from factorflow.sources import csv_tables
@@ -233,6 +233,18 @@ def vol_scope_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return _report(a, "vol_scope_overlap", report)
 
 
+def factor_ic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rebalance date: how well the composite score ranks the next period's returns."""
+    p = pipeline(spark, folder, "factor_ic")
+    return _report(p, "factor_ic", research.factor_ic(p.scores, p.clean))
+
+
+def membership_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per index: codes that joined or left between consecutive membership snapshots."""
+    p = pipeline(spark, folder, "membership_changes")
+    return _report(p, "membership_changes", research.membership_changes(p.landed.index_constituents))
+
+
 # ---- valuation --------------------------------------------------------------
 def valuation_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Dates the portfolio is valued on."""

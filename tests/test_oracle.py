@@ -44,6 +44,8 @@ JOBS = {
     "performance_summary": jobs.performance_summary,
     "portfolio_param_sweep": jobs.portfolio_param_sweep,
     "run_all_stages": run_all_stages,
+    "factor_ic": jobs.factor_ic,
+    "membership_changes": jobs.membership_changes,
 }
 
 

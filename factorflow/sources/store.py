@@ -53,6 +53,7 @@ class StageStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _FileSystem(spark, self.root)
+        self._scratch_made: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "StageStore":
@@ -90,13 +91,16 @@ class StageStore:
 
     def scratch(self, name: str) -> str:
         """A new folder path under the store for intermediate files of one step."""
-        return f"{self.root}/_scratch-{name}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_scratch-{name}-{uuid.uuid4().hex[:12]}"
+        self._scratch_made.add(path)
+        return path
 
     def remove_own(self, path: str) -> None:
-        """Delete a scratch folder this store created."""
-        if not path.startswith(f"{self.root}/_scratch-"):
-            raise ValueError(f"refusing to delete {path}: not a scratch folder of this store")
+        """Delete a scratch folder that this store object created in this run."""
+        if path not in self._scratch_made:
+            raise ValueError(f"refusing to delete {path}: not a scratch folder made in this run")
         self._fs.delete(path)
+        self._scratch_made.discard(path)
 
     def replace(
         self,
@@ -110,7 +114,9 @@ class StageStore:
 
         `df` is first committed in full to a new folder; only then is the old
         folder moved aside into a retired scratch folder and the new one renamed
-        into its place. Returns the folder path.
+        into its place. Retired copies are kept: the old table may come from an
+        earlier run, and only the operator decides when it can go. Returns the
+        folder path.
         """
         final = self.path(name)
         attempt = self.scratch(name)
@@ -123,8 +129,6 @@ class StageStore:
             raise RuntimeError(f"could not retire {final}")
         if not self._fs.rename(attempt, final):
             raise RuntimeError(f"could not commit stage table {final}")
-        if self._fs.exists(retired):
-            self.remove_own(retired)
         return final
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:

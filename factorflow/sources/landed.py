@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The raw tables a downloader lands, by name.
 LANDED = ("stock_daily", "valuation", "index_constituents", "index_daily", "fetch_log")
@@ -66,3 +70,25 @@ class LandedTables:
     @property
     def fetch_log(self) -> DataFrame:
         return self.read("fetch_log")
+
+
+def union_extracts(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append extracts by column name, keeping duplicates.
+
+    Extracts of different layouts (an older one without a column) line up by
+    name; a missing column is NULL.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def tag_symbol_from_path(
+    df: DataFrame, pattern: str = r"/([0-9]{1,6})(\.[A-Za-z]+)?(/[^/]*)?$", column: str = "ts_code"
+) -> DataFrame:
+    """Stamp each row of per-symbol extracts with the code in its path.
+
+    The default pattern takes the code from a per-symbol file (`.../000001.csv`)
+    or a per-symbol folder of part files (`.../000001.parquet/part-...`). Uses
+    the file source's hidden `_metadata.file_path`, so it must be applied
+    directly to a file scan; the first group of `pattern` is the code.
+    """
+    return df.withColumn(column, F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))

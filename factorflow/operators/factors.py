@@ -66,8 +66,8 @@ def factor_panel(
 
     vol_scope "symbol": low_vol over the symbol's current and previous
     `vol_rows - 1` returns. vol_scope "panel": the same window over the whole
-    panel in (date, symbol) order, mixing symbols, as the original script
-    computed it; see `panel_low_vol`. Rows with any factor NULL are dropped,
+    panel in (date, symbol) order, mixing symbols (the as-coded definition,
+    kept for comparison); see `panel_low_vol`. Rows with any factor NULL are dropped,
     which removes each symbol's warm-up rows.
     """
     base = with_returns(panel, keys, momentum_rows)

@@ -17,7 +17,8 @@ class Settings:
     initial_cash: starting capital of the valuation.
     momentum_rows, vol_rows: look-back of momentum and volatility, in panel rows.
     vol_scope: "symbol" computes volatility per symbol; "panel" runs the window
-        over the whole panel in date, symbol order, as the original scripts did.
+        over the whole panel in date, symbol order, mixing symbols (the
+        as-coded definition, kept for comparison).
     """
 
     index_code: str = "000300"

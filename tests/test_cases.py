@@ -14,7 +14,7 @@ D = dt.date
 
 
 def bars_df(spark, rows):
-    """rows: (ts_code, trade_date, close, volume, turnover); other bar columns repeat close."""
+    """Made-up bars for the tests. rows: (ts_code, trade_date, close, volume, turnover)."""
     data = [
         (c, d, close, close, close, close, vol, 1.0, 1.0, 1.0, 1.0, turn)
         for c, d, close, vol, turn in rows
@@ -26,7 +26,7 @@ def bars_df(spark, rows):
 
 
 def ratios_df(spark, rows):
-    """rows: (ts_code, trade_date, pe_ttm, pb)."""
+    """Made-up ratios for the tests. rows: (ts_code, trade_date, pe_ttm, pb)."""
     data = [(c, d, 1.0, pe, pb, 1.0, 1.0, 1.0) for c, d, pe, pb in rows]
     schema = "ts_code string, trade_date date, " + ", ".join(f"{c} double" for c in RATIO_COLUMNS)
     return spark.createDataFrame(data, schema)
@@ -73,7 +73,7 @@ def test_market_cap_and_zero_turnover(spark):
 
 
 def panel(spark, series):
-    """series: {code: [closes]} on consecutive days from 2024-01-01; pe_ttm 10."""
+    """A made-up panel. series: {code: [closes]} on consecutive days from 2024-01-01; pe_ttm 10."""
     rows = [
         (code, D(2024, 1, 1) + dt.timedelta(days=i), float(c), 10.0)
         for code, closes in series.items()
@@ -162,7 +162,7 @@ def test_last_submission_wins(spark):
 
 
 def worked_valuation(spark):
-    """Two symbols over five days with a signal the last day that never takes effect."""
+    """Made-up prices: two symbols over five days, with a signal on the last day that never takes effect."""
     days = [D(2025, 6, 2) + dt.timedelta(days=i) for i in range(5)]
     a = [(10, 10), (10, 11), (11, 12), (12, 12), (12, 15)]
     b = [(20, 20), (20, 18), (18, 20), (25, 30)]

@@ -442,6 +442,29 @@ ranked AS (
 )
 SELECT trade_date, CAST(count(*) AS BIGINT) AS stocks, corr(rs, rr) AS rank_ic FROM ranked GROUP BY trade_date
 """
+FACTOR_DECAY_SQL = _SEL[:-1] + """,
+d AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS pos FROM (SELECT DISTINCT trade_date FROM scores)),
+h AS (SELECT unnest([1, 2, 4]) AS horizon),
+spans AS (SELECT d.trade_date, h.horizon, e.trade_date AS end_date FROM d CROSS JOIN h LEFT JOIN d e ON e.pos = d.pos + h.horizon),
+fr AS (
+  SELECT p.horizon, s.trade_date, s.composite_score,
+         (SELECT max_by(c.close, c.trade_date) FROM clean c WHERE c.ts_code = s.ts_code AND c.trade_date <= p.end_date)
+         / (SELECT max_by(c.close, c.trade_date) FROM clean c WHERE c.ts_code = s.ts_code AND c.trade_date <= s.trade_date)
+         - 1e0 AS forward_return
+  FROM scores s JOIN spans p USING (trade_date)
+),
+ranked AS (
+  SELECT horizon, trade_date,
+         rank() OVER (PARTITION BY horizon, trade_date ORDER BY composite_score)
+           + (count(*) OVER (PARTITION BY horizon, trade_date, composite_score) - 1) / 2e0 AS rs,
+         rank() OVER (PARTITION BY horizon, trade_date ORDER BY forward_return)
+           + (count(*) OVER (PARTITION BY horizon, trade_date, forward_return) - 1) / 2e0 AS rr
+  FROM fr WHERE forward_return IS NOT NULL
+),
+ic AS (SELECT horizon, trade_date, corr(rs, rr) AS rank_ic FROM ranked GROUP BY horizon, trade_date)
+SELECT horizon, CAST(count(rank_ic) AS BIGINT) AS dates, avg(rank_ic) AS mean_ic, stddev_samp(rank_ic) AS ic_sd
+FROM ic GROUP BY horizon
+"""
 MEMBERSHIP_CHANGES_SQL = f"""
 WITH m AS (SELECT DISTINCT index_code, snapshot_date, {normalized('code')} AS code FROM index_constituents),
 s AS (
@@ -517,4 +540,5 @@ ORACLE_SQL: dict[str, str] = {
     "portfolio_param_sweep": PORTFOLIO_PARAM_SWEEP_SQL,
     "factor_ic": FACTOR_IC_SQL,
     "membership_changes": MEMBERSHIP_CHANGES_SQL,
+    "factor_decay": FACTOR_DECAY_SQL,
 }

@@ -239,6 +239,12 @@ def factor_ic(spark: SparkSession, folder: str) -> DataFrame:
     return _report(p, "factor_ic", research.factor_ic(p.scores, p.clean))
 
 
+def factor_decay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rank IC of the composite score at 1, 2 and 4 rebalance periods ahead."""
+    p = pipeline(spark, folder, "factor_decay")
+    return _report(p, "factor_decay", research.factor_decay(p.scores, p.clean))
+
+
 def membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per index: codes that joined or left between consecutive membership snapshots."""
     p = pipeline(spark, folder, "membership_changes")

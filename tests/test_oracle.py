@@ -46,6 +46,7 @@ JOBS = {
     "run_all_stages": run_all_stages,
     "factor_ic": jobs.factor_ic,
     "membership_changes": jobs.membership_changes,
+    "factor_decay": jobs.factor_decay,
 }
 
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorflow.operators.grouping import present
 from factorflow.operators.ingest import BAR_COLUMNS, RATIO_COLUMNS
 
 PANEL_COLUMNS = ("ts_code", "trade_date", *BAR_COLUMNS, *RATIO_COLUMNS, "market_cap")

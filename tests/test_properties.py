@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from factorflow.operators import factors, performance, portfolio
+from factorflow.operators import factors, performance
 from factorflow.plans.pipeline import Pipeline
 from factorflow.sources.store import StageStore
 from oracle import data_dir

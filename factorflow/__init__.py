@@ -11,6 +11,6 @@ windows and aggregates, so the same code runs on a laptop and on a cluster.
 
 from factorflow.settings import Settings
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = ["Settings", "__version__"]

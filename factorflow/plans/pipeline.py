@@ -22,6 +22,9 @@ from factorflow.sources.landed import LandedTables
 from factorflow.sources.store import StageStore
 
 BAR_OUTPUT = ("ts_code", "trade_date", *ingest.BAR_COLUMNS)
+# Small stages derived cheaply from committed ones: rebuilt where used instead
+# of being written as tables of their own.
+LIGHT_STAGES = ("rebalance_dates_", "held_bars_", "period_returns_")
 VALUATION_OUTPUT = ("ts_code", "trade_date", *ingest.RATIO_COLUMNS)
 
 
@@ -61,7 +64,9 @@ class Pipeline:
 
     def _stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         if name not in self._built:
-            if self.commit_stages:
+            if self.commit_stages and name.startswith(LIGHT_STAGES):
+                self._built[name] = build()
+            elif self.commit_stages:
                 self._built[name] = self.store.stage(name, build, partition_by)
             else:
                 df = build().persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,6 +112,11 @@ class Pipeline:
             lambda: ingest.ingest_universe(self.landed.index_constituents, self.settings.index_code),
         )
 
+    @property
+    def _codes(self) -> DataFrame:
+        """The member codes the bars and ratios are loaded for."""
+        return self.members if self.keys else self.universe
+
     @property
     def bars(self) -> DataFrame:
         """Daily bars of the members, latest delivery per key, with delivery columns."""
@@ -114,7 +124,7 @@ class Pipeline:
         return self._stage(
             f"bars_{'all' if self.keys else s.index_code}",
             lambda: ingest.ingest_daily_bars(
-                self.landed.stock_daily, self.members, s.start, s.end, keep_delivery=True
+                self.landed.stock_daily, self._codes, s.start, s.end, keep_delivery=True
             ),
         )
 
@@ -124,7 +134,7 @@ class Pipeline:
         return self._stage(
             f"valuation_{'all' if self.keys else s.index_code}",
             lambda: ingest.ingest_valuation(
-                self.landed.valuation, self.members, s.start, s.end, keep_delivery=True
+                self.landed.valuation, self._codes, s.start, s.end, keep_delivery=True
             ),
         )
 
@@ -150,7 +160,9 @@ class Pipeline:
     def clean(self) -> DataFrame:
         return self._stage(
             f"clean_panel_{'all' if self.keys else self.settings.index_code}",
-            lambda: cleaning.clean_panel(self.bars, self.valuation, self.members, self.keys),
+            lambda: cleaning.clean_panel(
+                self.bars, self.valuation, self.members if self.keys else None, self.keys
+            ),
         )
 
     @property

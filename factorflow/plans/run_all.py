@@ -21,7 +21,6 @@ from factorflow.sources.store import StageStore, storage_root
 # Stages in run order, by the pipeline attribute that builds each.
 STAGES = (
     "universe",
-    "members",
     "bars",
     "valuation",
     "index_bars",

@@ -53,9 +53,21 @@ def test_no_python_udfs(stages, stage):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def gathered_rows(text: str) -> list[str]:
+    """Single-partition exchanges that carry rows, not one partial aggregate per task."""
+    lines = text.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1] if i + 1 < len(lines) else ""
+            if not ("HashAggregate(keys=[]" in below and "partial_" in below):
+                bad.append(line.strip())
+    return bad
+
+
 @pytest.mark.parametrize("stage", ["bars", "valuation", "clean", "factors", "scores"])
-def test_panel_stages_never_gather_to_one_partition(stages, stage):
-    assert "SinglePartition" not in plan(stages[stage])
+def test_panel_stages_never_gather_rows_to_one_partition(stages, stage):
+    assert gathered_rows(plan(stages[stage])) == []
 
 
 def test_panel_volatility_gathers_only_the_per_date_offsets(stages):

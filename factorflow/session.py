@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every factorflow job relies on. Adaptive execution re-plans joins at
+# Settings every factorflow job relies on. No web UI is started. Adaptive execution re-plans joins at
 # run time: a side whose measured size is under the broadcast threshold is
 # broadcast, larger ones stay sort-merge joins, and skewed shuffle partitions
 # are split.
 SESSION_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

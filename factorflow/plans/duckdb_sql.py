@@ -278,7 +278,6 @@ REBALANCE_SCORES_SQL = _SEL + (
     "SELECT ts_code, trade_date, z_value, z_momentum, z_low_vol, composite_score, CAST(rank AS INTEGER) AS rank FROM scores"
 )
 BUILD_PORTFOLIO_SQL = _SEL + "SELECT ts_code, trade_date, weight FROM holdings"
-LATEST_TARGET_WEIGHTS_SQL = _SEL + "SELECT ts_code, trade_date, 2e0 * weight AS weight FROM holdings"
 HELD_SYMBOLS_SQL = _SEL + "SELECT DISTINCT ts_code FROM holdings"
 EXITED_POSITIONS_SQL = _SEL[:-1] + """,
 hd AS (SELECT DISTINCT trade_date FROM holdings),
@@ -411,16 +410,7 @@ SELECT CAST((SELECT count(*) FROM members) AS BIGINT) AS members,
        CAST((SELECT count(*) FROM holdings) AS BIGINT) AS holdings,
        CAST((SELECT count(*) FROM idx) AS BIGINT) AS index_rows
 """
-SCAN_BARS_CSV_SQL = "SELECT * FROM stock_daily"
-STREAM_FETCH_STATUS_SQL = """
-SELECT run_id, feed, CAST(count(*) AS BIGINT) AS requests,
-       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok,
-       CAST(count(*) FILTER (WHERE status = 'empty') AS BIGINT) AS empty,
-       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS error,
-       CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS unfinished,
-       CAST(sum(coalesce(row_count, 0)) AS BIGINT) AS rows
-FROM fetch_log GROUP BY run_id, feed
-"""
+
 
 
 FACTOR_IC_SQL = _SEL[:-1] + """,
@@ -498,19 +488,13 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_universe": INGEST_UNIVERSE_SQL,
     "limit_universe": LIMIT_UNIVERSE_SQL,
     "ingest_daily_bars": INGEST_DAILY_BARS_SQL,
-    "upsert_daily_bars": INGEST_DAILY_BARS_SQL,
-    "stream_daily_bars": INGEST_DAILY_BARS_SQL,
     "ingest_valuation": INGEST_VALUATION_SQL,
-    "upsert_valuation": INGEST_VALUATION_SQL,
-    "stream_valuation": INGEST_VALUATION_SQL,
     "ingest_index_bars": INGEST_INDEX_BARS_SQL,
     "ingest_status": INGEST_STATUS_SQL,
     "validate_daily_bars": VALIDATE_DAILY_BARS_SQL,
     "validate_valuation": VALIDATE_VALUATION_SQL,
     "fetch_log_reconcile": FETCH_LOG_RECONCILE_SQL,
     "resume_plan": RESUME_PLAN_SQL,
-    "scan_bars_csv": SCAN_BARS_CSV_SQL,
-    "stream_fetch_status": STREAM_FETCH_STATUS_SQL,
     "clean_panel": CLEAN_PANEL_SQL,
     "sort_panel": SORT_PANEL_SQL,
     "export_clean_panel_csv": EXPORT_CLEAN_PANEL_CSV_SQL,
@@ -522,7 +506,6 @@ ORACLE_SQL: dict[str, str] = {
     "rebalance_dates": REBALANCE_DATES_SQL,
     "rebalance_scores": REBALANCE_SCORES_SQL,
     "build_portfolio": BUILD_PORTFOLIO_SQL,
-    "latest_target_weights": LATEST_TARGET_WEIGHTS_SQL,
     "held_symbols": HELD_SYMBOLS_SQL,
     "exited_positions": EXITED_POSITIONS_SQL,
     "holding_turnover": HOLDING_TURNOVER_SQL,

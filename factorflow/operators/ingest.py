@@ -157,6 +157,19 @@ def ingest_index_bars(
     )
 
 
+def ingest_all_index_bars(index_daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Daily bars of every index inside the window, keyed by index_code (the symbol without its
+    exchange prefix), one row per index and date."""
+    rows = index_daily.where(F.col("date").between(F.lit(start), F.lit(end))).select(
+        F.regexp_replace("symbol", r"^[a-z]+", "").alias("index_code"),
+        F.col("date").alias("trade_date"),
+        "open", "high", "low", "close", "volume", "fetched_at", "extract_id",
+    )
+    return keep_latest(rows, ["index_code", "trade_date"], ("fetched_at", "extract_id", "close", "volume")).select(
+        "index_code", "trade_date", "open", "high", "low", "close", "volume"
+    )
+
+
 def ingest_status(
     stock_daily: DataFrame, valuation: DataFrame, universe: DataFrame, bars: DataFrame
 ) -> DataFrame:

@@ -225,6 +225,12 @@ def multi_index_selection(spark: SparkSession, folder: str) -> DataFrame:
     return _report(p, "holdings", p.holdings.select("index_code", "ts_code", "trade_date", "weight"))
 
 
+def multi_index_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each index's own selection valued against that index, in one plan keyed by index."""
+    p = pipeline(spark, folder, "multi_index_performance", keys=("index_code",))
+    return _report(p, "summary", p.summary.select("index_code", *SUMMARY_OUTPUT))
+
+
 def vol_scope_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Picks under per-symbol and as-coded volatility, and how many they share, per rebalance date."""
     a = pipeline(spark, folder, "vol_scope_overlap")

@@ -140,7 +140,13 @@ class Pipeline:
 
     @property
     def index_bars(self) -> DataFrame:
+        """Benchmark bars; with ("index_code",) keys, every index's own bars keyed by index_code."""
         s = self.settings
+        if self.keys == ("index_code",):
+            return self._stage(
+                "index_bars_all",
+                lambda: ingest.ingest_all_index_bars(self.landed.index_daily, s.start, s.end),
+            )
         return self._stage(
             f"index_bars_{s.index_code}",
             lambda: ingest.ingest_index_bars(self.landed.index_daily, s.index_symbol, s.start, s.end),

@@ -84,3 +84,18 @@ def test_keyed_selection_equals_each_group_alone(spark):
     for code in ("000300", "000852"):
         alone = Pipeline(spark, folder, Pipeline(spark, folder).settings.with_(index_code=code), store).holdings
         assert rows(keyed.where(F.col("index_code") == code).drop("index_code")) == rows(alone)
+
+
+def test_keyed_valuation_equals_each_index_alone(spark):
+    folder = data_dir("odd")
+    store = StageStore.fresh(spark, "keyed-valuation")
+    keyed = Pipeline(spark, folder, store=store, keys=("index_code",), commit_stages=True).summary
+    codes = [r.index_code for r in keyed.select("index_code").collect()]
+    assert codes
+    for code in codes:
+        settings = Pipeline(spark, folder).settings.with_(index_code=code)
+        alone = Pipeline(spark, folder, settings, StageStore.fresh(spark, f"alone-{code}"), commit_stages=True).summary
+        got = keyed.where(F.col("index_code") == code).drop("index_code").collect()
+        want = alone.collect()
+        assert len(got) == len(want) == 1
+        assert tuple(got[0]) == pytest.approx(tuple(want[0]), rel=1e-12)

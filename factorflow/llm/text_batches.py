@@ -79,14 +79,14 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of texts of about `SLICE_BYTES` together, a longer text alone: first, last, bytes, bounds."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of texts of about `size` bytes together, a longer text alone: first, last, bytes, bounds."""
     if not len(column):
         return
     data, bounds = string_buffers(column)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(column))
         yield first, last, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last

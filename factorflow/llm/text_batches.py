@@ -15,8 +15,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 250_000
 
-_GAP = np.zeros(256, bool)
-_GAP[[9, 10, 11, 12, 13, 32]] = True
+GAP = np.zeros(256, bool)
+GAP[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -98,7 +98,7 @@ def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         if lower:
             data = _LOWER[data]
         inside = np.zeros(len(data) + 2, bool)
-        np.logical_not(_GAP[data], out=inside[1:-1])
+        np.logical_not(GAP[data], out=inside[1:-1])
         begins = inside[1:] & ~inside[:-1]
         stops = ~inside[1:] & inside[:-1]
         joint = bounds[1:-1]

@@ -18,8 +18,7 @@ from factorflow.sources.store import StageStore
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the base rules or read unlike trusted text."""
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    judged = quality_rules.judge(docs, quality_rules.cell_ratios(docs, trusted))
-    return judged.where("kept").select("row.*")
+    return quality_rules.kept_documents(docs, quality_rules.cell_ratios(docs, trusted))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

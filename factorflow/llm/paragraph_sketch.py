@@ -25,7 +25,7 @@ ROWS, PER_ROW = 3, 8
 CHECK_BITS = 16
 PEELING_STEPS = 8
 #: Digests that each table gets on average when a comparison is tried again.
-PER_TABLE = 8
+PER_TABLE = 12
 #: Documents of one run of neighbours, and runs at most.
 RUN_DOCUMENTS, RUNS = 500, 2048
 

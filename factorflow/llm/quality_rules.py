@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorflow.llm.sizes import broadcast_up_to
+from factorflow.sources.store import StageStore
 
 GAPS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -114,3 +115,13 @@ def judge(docs: DataFrame, ratios: list[int], least_score: int = LEAST_SCORE, te
     scored = measure(docs, text_column).withColumn("score", F.floor(total / F.greatest(F.size("cells"), F.lit(1)))).drop("cells")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
+
+
+def kept_documents(docs: DataFrame, ratios: list[int], least_score: int = LEAST_SCORE, text_column: str = "text") -> DataFrame:
+    """The documents that `judge` keeps, with their own columns.
+
+    Verdicts are stored first: a filter on them would otherwise be pushed below
+    their own computation, which then runs many times over.
+    """
+    judged = judge(docs, ratios, least_score, text_column).select("row", "kept")
+    return StageStore.fresh(docs.sparkSession, "quality-rules").write("judged", judged).where("kept").select("row.*")

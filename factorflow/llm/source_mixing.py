@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from factorflow.llm.sizes import broadcast_up_to
 from factorflow.llm.text_batches import words
@@ -27,7 +28,7 @@ BROADCAST_SOURCES = 100_000
 CUT_BITS = 12
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """Number of words between ASCII white space; 0 for null."""
     return pa.array(np.concatenate([np.zeros(0, np.int64), *(np.diff(w.of_text) for w in words(text))]))

@@ -54,6 +54,6 @@ def upsert(
         store.write(name, keep_latest(batch, key, order), [partition])
         return
     touched = batch.select(partition).distinct()
-    stored = store.read(name).join(F.broadcast(touched), partition, "left_semi")
+    stored = store.read(name, batch.schema).join(F.broadcast(touched), partition, "left_semi")
     merged = merge_latest(stored, batch.select(*stored.columns), key, order)
     store.overwrite_partitions(name, merged, [partition])

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorflow.operators.asof import asof_join
@@ -143,12 +143,17 @@ def priced_targets(
     )
 
 
+def _growth(now: str) -> Column:
+    """Price `now` over the entry price; a target entered at a price of 0 keeps its value. NULL without a price now."""
+    return F.when(F.col("price") == 0, F.when(F.col(now).isNotNull(), F.lit(1.0))).otherwise(F.try_divide(now, "price"))
+
+
 def period_returns(
     periods: DataFrame, priced: DataFrame, initial_cash: float = 1e7, keys: Sequence[str] = ()
 ) -> DataFrame:
     """(signal_date, start_date, period_return, start_capital) per holding period."""
     gains = priced.groupBy(*keys, "period").agg(
-        F.sum(F.col("weight") * (F.col("exit_price") / F.col("price") - F.lit(1.0))).alias("_r")
+        F.sum(F.col("weight") * (_growth("exit_price") - F.lit(1.0))).alias("_r")
     )
     rows = periods.join(gains, [*keys, "period"], "left").withColumn(
         "period_return", F.coalesce("_r", F.lit(0.0))
@@ -172,7 +177,7 @@ def rebalance_trades(returns: DataFrame, priced: DataFrame, keys: Sequence[str]
         *keys,
         (F.col("period") + 1).alias("period"),
         "ts_code",
-        (F.col("start_capital") * F.col("weight") * F.col("exit_price") / F.col("price")).alias("held_value"),
+        (F.col("start_capital") * F.col("weight") * _growth("exit_price")).alias("held_value"),
     )
     before = before.join(cap.select(*keys, "period"), [*keys, "period"], "left_semi")
     pairs = now.join(before, [*keys, "period", "ts_code"], "full_outer").join(
@@ -212,7 +217,7 @@ def evaluate_portfolio(
     daily_targets = priced.join(dated.where(F.col("period").isNotNull()), [*keys, "period"])
     closes = asof_join(daily_targets, bars, [*keys, "ts_code"], "close", "_c")
     moves = closes.groupBy(*keys, "trade_date").agg(
-        F.sum(F.col("weight") * (F.col("_c") / F.col("price") - F.lit(1.0))).alias("_move")
+        F.sum(F.col("weight") * (_growth("_c") - F.lit(1.0))).alias("_move")
     )
     cap = returns.select(*keys, "period", "start_capital")
     nav = (

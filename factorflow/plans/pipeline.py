@@ -24,7 +24,7 @@ from factorflow.sources.store import StageStore
 BAR_OUTPUT = ("ts_code", "trade_date", *ingest.BAR_COLUMNS)
 # Small stages derived cheaply from committed ones: rebuilt where used instead
 # of being written as tables of their own.
-LIGHT_STAGES = ("rebalance_dates_", "held_bars_", "period_returns_")
+LIGHT_STAGES = ("rebalance_dates_", "period_returns_")
 VALUATION_OUTPUT = ("ts_code", "trade_date", *ingest.RATIO_COLUMNS)
 
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -66,8 +67,10 @@ class StageStore:
     def complete(self, name: str) -> bool:
         return self._fs.exists(f"{self.path(name)}/_SUCCESS")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The stored table; a partitioned table without rows has no file to take a schema from, so give one."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `df` as stage `name`, replacing nothing: the table must not exist yet."""

@@ -82,7 +82,7 @@ class StageStore:
         writer.parquet(attempt)
         if not self._fs.rename(attempt, final):
             raise RuntimeError(f"could not commit stage table {final}")
-        return self.read(name)
+        return self.read(name, df.schema if partition_by else None)
 
     def stage(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()

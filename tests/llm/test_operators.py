@@ -102,6 +102,11 @@ def test_disguises_map_back_to_the_source():
     assert personal_data.disguised("we met at noon and left at one.") == []
 
 
+@pytest.mark.xfail(reason="prose with both words reads like a disguised address")
+def test_prose_about_a_dot_is_no_address():
+    assert personal_data.disguised("we met at the dot of noon, at one") == []
+
+
 def test_sketches_tell_common_paragraphs(spark):
     texts = ["\n".join(f"paragraph {k} {j}" for j in range(n)) for k, n in enumerate([1, 4, 90, 400, 0])] + ["same\ntext", "same\ntext"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -2,13 +2,12 @@
 
 A fingerprint is an invertible Bloom lookup table: every distinct paragraph's
 digest is added to one cell in each of three rows. Subtracting two tables leaves
-the digests that only one text has; peeling recovers them one by one from cells
-that hold a single digest. If the difference is too large for the table, the
-digests are dealt over several tables and each is peeled on its own, until all
-succeed.
+the digests that only one text has; peeling recovers them from cells that hold a
+single digest. If the difference is too large for the table, the two lists of
+digests are tried again in a larger one, until all succeed.
 
-Everything is column expressions, one shuffle of the texts to bring each next to
-its successor, and small tables of counts.
+The texts are shuffled once, to bring each next to its successor. Cells are rows of
+a table that holds no empty ones, and peeling is grouped sums over them.
 """
 
 from __future__ import annotations
@@ -23,14 +22,13 @@ from factorflow.sources.store import StageStore
 ROWS, PER_ROW = 3, 8
 #: Low bits of a digest that check the others.
 CHECK_BITS = 16
-PEELING_STEPS = 8
-#: Digests that each table gets on average when a comparison is tried again.
-PER_TABLE = 12
+#: Rows of cells peeled in turn before a larger table is tried.
+PEELING_STEPS = 9
+#: Cells that count the digests recovered, of the first text and of the second.
+FOUND_A, FOUND_B = -1, -2
 #: Documents of one run of neighbours, and runs at most.
 RUN_DOCUMENTS, RUNS = 500, 2048
 
-_CELLS = "array<struct<n:int,x:bigint>>"
-
 
 def digests(text: Column) -> Column:
     """Checked digests of a text's distinct paragraphs; a paragraph ends with its line or with a full stop and a space."""
@@ -63,27 +61,6 @@ def fingerprint(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat(F.lower(F.hex(c["x"])), F.lit("."), c["n"].cast("string"))), " ")
 
 
-def difference(a: Column, b: Column) -> Column:
-    """Peel one sketch minus the other: digests only in a, only in b, and whether all were recovered."""
-    left = F.zip_with(a, b, lambda p, q: _cell(p["n"] - q["n"], p["x"].bitwiseXOR(q["x"])))
-    single = lambda c: (F.abs(c["n"]) == 1) & (_check(c["x"].bitwiseAND(-(1 << CHECK_BITS))) == c["x"].bitwiseAND((1 << CHECK_BITS) - 1))
-    state = lambda cells, pure, more, less: F.struct(cells.alias("cells"), pure.alias("pure"), more.cast("int").alias("more"), less.cast("int").alias("less"))
-    singles = lambda cells: F.array_distinct(F.filter(cells, single))
-
-    def peel(s: Column, _: Column) -> Column:
-        without = lambda c, k: F.aggregate(F.filter(s["pure"], lambda p: _in_cell(p["x"], k)), c, lambda r, p: _cell(r["n"] - p["n"], r["x"].bitwiseXOR(p["x"])))
-        cells = F.transform(s["cells"], without)
-        more = F.size(F.filter(s["pure"], lambda p: p["n"] > 0))
-        return F.when(F.size(s["pure"]) > 0, state(cells, F.array().cast(_CELLS), s["more"] + more, s["less"] + F.size(s["pure"]) - more)).otherwise(s)
-
-    def step(s: Column, k: Column) -> Column:
-        return peel(state(s["cells"], singles(s["cells"]), s["more"], s["less"]), k)
-
-    start = state(left, F.array().cast(_CELLS), F.lit(0), F.lit(0))
-    done = lambda s: F.struct(s["more"].alias("only_a"), s["less"].alias("only_b"), F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)).alias("whole"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_STEPS)), start, step, done)
-
-
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add `next`, a struct of the given columns of the document with the next larger `id`; the last gets the first.
 
@@ -107,28 +84,55 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     return spread.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT home.copy").drop("home", "run", "key")
 
 
-def _shared(only_a: str, only_b: str, size_a: str, size_b: str) -> Column:
-    """Paragraphs in both texts over those in either; 1 for two texts without any."""
-    either = F.col(size_a) + F.col(only_b)
-    return F.when(either == 0, 1.0).otherwise((F.col(size_a) - F.col(only_a)) / either)
+def _place(digest: Column, row: int, per_row: Column, turn: int) -> Column:
+    """The cell of a digest in a row of a table with `per_row` cells a row; each turn deals digests anew."""
+    spread = F.shiftright(digest, CHECK_BITS + 3 * row) if turn == 0 else F.xxhash64(digest, F.lit(ROWS * turn + row))
+    return row * per_row + spread.bitwiseAND(per_row - 1)
+
 
+def _peeled(pairs: DataFrame, turn: int) -> DataFrame:
+    """(pair, only_a, only_b, whole): digests that one table recovers from a minus b, for lists a and b.
 
-def _retried(failed: DataFrame, store: StageStore) -> DataFrame:
-    """(row, which, only_a, only_b) for pairs of digest lists whose difference one table can't hold."""
-    done, turn = [], 0
+    Subtraction is done while adding: digests of b count -1, so common ones vanish.
+    Each step takes one row of cells. A digest that is alone there leaves its cells
+    in the other rows too. As it has one cell a row, no step takes it twice.
+    Rows stay where `pair` was dealt to, so all steps are one stage.
+    """
+    size = F.size("a") + F.size("b")
+    per_row = F.lit(PER_ROW).cast("long") if turn == 0 else F.greatest(F.lit(2 * PER_ROW), F.pow(F.lit(2), F.ceil(F.log2(size * 2 / ROWS)) + turn - 1)).cast("long")
+    signed = F.concat(*(F.transform(side, lambda d: F.struct(d.alias("x"), F.lit(sign).cast("long").alias("n"))) for side, sign in (("a", 1), ("b", -1))))
+    entry = lambda cell, n, x: F.struct(cell.cast("long").alias("cell"), n.alias("n"), x.alias("x"))
+    x, n, cell, width = F.col("x"), F.col("n"), F.col("cell"), F.col("per_row")
+    held = pairs.repartition("pair").select("pair", per_row.alias("per_row"), F.explode(signed).alias("d")).select("pair", "per_row", "d.*")
+    held = held.select("pair", "per_row", F.explode(F.array(*(entry(_place(x, r, width, turn), n, x) for r in range(ROWS)))).alias("e"))
+    summed = lambda df: df.groupBy("pair", "per_row", "e.cell").agg(F.sum("e.n").alias("n"), F.bit_xor("e.x").alias("x")).where("n <> 0 OR x <> 0")
+    held = summed(held)
+    for step in range(PEELING_STEPS):
+        r = step % ROWS
+        alone = (F.abs(n) == 1) & (cell == _place(x, r, width, turn)) & (_check(x.bitwiseAND(-(1 << CHECK_BITS))) == x.bitwiseAND((1 << CHECK_BITS) - 1))
+        found = entry(F.when(n > 0, FOUND_A).otherwise(FOUND_B), F.lit(1).cast("long"), F.lit(0).cast("long"))
+        others = [entry(_place(x, other, width, turn), -n, x) for other in range(ROWS) if other != r]
+        held = summed(held.select("pair", "per_row", F.explode(F.when(alone, F.array(found, *others)).otherwise(F.array(entry(cell, n, x)))).alias("e")))
+    count = lambda mark: F.coalesce(F.sum(F.when(cell == mark, n)), F.lit(0))
+    return held.groupBy("pair").agg(count(FOUND_A).alias("only_a"), count(FOUND_B).alias("only_b"), F.min(cell < 0).alias("whole"))
+
+
+def _differences(pairs: DataFrame, store: StageStore) -> DataFrame:
+    """(pair, only_a, only_b) of every pair whose lists differ, with a larger table for those where one fails."""
+    done, left, turn = [], pairs, 0
     while True:
-        shift = CHECK_BITS + 3 * ROWS + 6 * turn
-        tables = F.least(F.lit(64), F.pow(F.lit(2), F.ceil(F.log2((F.size("a") + F.size("b")) / PER_TABLE + 1))).cast("int"))
-        dealt = failed.withColumn("tables", tables).withColumn("table", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)))
-        own = lambda name: F.filter(name, lambda d: F.shiftright(d, shift).bitwiseAND(F.col("tables") - 1) == F.col("table"))
-        tried = dealt.select("row", "which", own("a").alias("a"), own("b").alias("b")).withColumn("found", difference(sketch(F.col("a")), sketch(F.col("b"))))
-        kept = tried.select("row", "which", "found", *(F.when(~F.col("found.whole"), F.col(c)).alias(c) for c in "ab"))
-        tried = store.write(f"tried-{turn}", kept)
-        done.append(tried.where("found.whole").groupBy("row", "which").agg(F.sum("found.only_a").alias("only_a"), F.sum("found.only_b").alias("only_b")))
-        failed = tried.where("NOT found.whole").select("row", "which", "a", "b")
-        turn += 1
+        tried = store.write(f"peeled-{turn}", _peeled(left, turn))
+        done.append(tried.where("whole").drop("whole"))
+        failed = tried.where("NOT whole").select("pair")
         if failed.isEmpty():
-            return reduce(DataFrame.unionByName, done).groupBy("row", "which").agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
+            return reduce(DataFrame.unionByName, done)
+        left, turn = pairs.join(failed, "pair", "left_semi"), turn + 1
+
+
+def _shared(only_a: Column, only_b: Column, size_a: Column) -> Column:
+    """Paragraphs in both texts over those in either; 1 for two texts without any."""
+    either = size_a + only_b
+    return F.when(either == 0, 1.0).otherwise((size_a - only_a) / either)
 
 
 def compare_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,30 +146,22 @@ def compare_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     store = StageStore.fresh(docs.sparkSession, "fingerprints")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    pairs = with_next(texts, ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left(F.col("next.text"), half))
-    listed = pairs.withColumn("edited", edited).select(
-        "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+    listed = with_next(texts, ["text"]).withColumn("edited", edited).select(
+        F.monotonically_increasing_id().alias("row"), "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("edit"), digests(F.col("next.text")).alias("other"),
     )
-    sketched = listed.withColumns({f"{c}_cells": sketch(F.col(c)) for c in ("own", "edit", "other")})
-    tried = sketched.select(
-        F.monotonically_increasing_id().alias("row"), "id", "n_chars", "edited_sha256", "own", "edit", "other",
-        fingerprint(F.col("own_cells")).alias("fingerprint"), fingerprint(F.col("edit_cells")).alias("edited_fingerprint"),
-        difference(F.col("own_cells"), F.col("edit_cells")).alias("to_edit"), difference(F.col("own_cells"), F.col("other_cells")).alias("to_other"),
+    stored = store.write("digests", listed)
+    pair = lambda k, other: F.struct((F.col("row") * 2 + k).alias("pair"), F.col("own").alias("a"), F.col(other).alias("b"))
+    pairs = stored.select(F.explode(F.array(pair(0, "edit"), pair(1, "other"))).alias("p")).select("p.*")
+    only = lambda k, side: F.coalesce(F.sum(F.when(F.col("pair") % 2 == k, F.col(side))), F.lit(0)).alias(f"{side}_{k}")
+    found = _differences(pairs, store).groupBy(F.shiftright("pair", 1).alias("row")).agg(*(only(k, side) for k in (0, 1) for side in ("only_a", "only_b")))
+    sketched = stored.select(
+        "row", "id", "n_chars", "edited_sha256", F.size("own").alias("size"),
+        fingerprint(sketch(F.col("own"))).alias("fingerprint"), fingerprint(sketch(F.col("edit"))).alias("edited_fingerprint"),
     )
-    stored = store.write("sketches", tried)
-    failed = [stored.where(f"NOT to_{c}.whole").select("row", F.lit(c).alias("which"), F.col("own").alias("a"), F.col(c).alias("b")) for c in ("edit", "other")]
-    again = _retried(failed[0].unionByName(failed[1]), store)
-    sizes = stored.select("row", "id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "to_edit", "to_other", *(F.size(c).alias(c) for c in ("own", "edit", "other")))
-    for which in ("edit", "other"):
-        more = again.where(F.col("which") == which).select("row", F.col("only_a").alias("more_a"), F.col("only_b").alias("more_b"))
-        whole = F.col(f"to_{which}.whole")
-        sizes = sizes.join(more, "row", "left").withColumns(
-            {f"{which}_a": F.when(whole, F.col(f"to_{which}.only_a")).otherwise(F.col("more_a")), f"{which}_b": F.when(whole, F.col(f"to_{which}.only_b")).otherwise(F.col("more_b"))}
-        ).drop("more_a", "more_b")
-    return sizes.select(
-        F.col("id").alias(id_column), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        _shared("edit_a", "edit_b", "own", "edit").alias("near_edited"), _shared("other_a", "other_b", "own", "other").alias("near_next"),
+    near = [_shared(*(F.coalesce(f"only_{side}_{k}", F.lit(0)) for side in "ab"), F.col("size")) for k in (0, 1)]
+    return sketched.join(found, "row", "left").select(
+        F.col("id").alias(id_column), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near[0].alias("near_edited"), near[1].alias("near_next")
     )

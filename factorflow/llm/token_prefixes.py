@@ -49,7 +49,7 @@ class PrefixCounter:
         self.inside = {t for t in known if not t.endswith(self.end)}
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): k for k, m in enumerate(model["merges"])}
         self.made = {a + b: (k, (a, b)) for (a, b), k in self.ranks.items()}
-        self.longest = max(map(len, self.inside | self.ending.keys()))
+        self.tails = {t[k:] for t in self.inside | self.ending.keys() for k in range(len(t))}
         self.of_byte = {b: c for c, b in byte_characters().items()}
         self.cut = regex.compile(WORDS)
         self.follows = WordMemory(lambda pair: self._may_follow(*pair))
@@ -84,10 +84,13 @@ class PrefixCounter:
                 break
             shared += 1
         last, inner, counts = last[: shared + 1], inner[: shared + 1], counts[:shared]
-        inside, ending, follows, longest = self.inside, self.ending, self.follows, self.longest
+        inside, ending, follows, tails = self.inside, self.ending, self.follows, self.tails
         for end in range(shared + 1, len(characters) + 1):
             closed = opened = None
-            for start in range(end - longest if end > longest else 0, end):
+            first = end - 1
+            while first and characters[first - 1 : end] in tails:
+                first -= 1
+            for start in range(first, end):
                 part = characters[start:end]
                 if closed is None and part in ending:
                     pair = last[start], ending[part]
@@ -107,6 +110,9 @@ class PrefixCounter:
 
     def _steps(self, piece: str) -> bytes:
         """For text without a space: how much each character adds to the count, as 16-bit integers."""
+        if piece.isascii() and piece.isalpha():
+            counts = self.words[piece.lower()]
+            return array("h", map(sub, counts, [0, *counts])).tobytes()
         lower = piece.lower() if piece.isascii() else "".join(map(str.lower, piece))
         if len(lower) != len(piece) or not unicodedata.is_normalized("NFC", piece) or any(s in piece for s in self.special):
             counts = [len(load(self.path).encode(piece[:k], add_special_tokens=False).ids) for k in range(1, len(piece) + 1)]

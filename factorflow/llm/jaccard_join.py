@@ -131,8 +131,9 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     common = np.zeros((len(sets), len(sets)), np.float32)
     by_column = np.argsort(column, kind="stable")
     column, owner = column[by_column], owner[by_column]
-    step = max(64, 4_000_000 // len(sets))
-    for low in range(0, int(shared.sum()), step):
+    columns = int(shared.sum())
+    step = max(1, min(columns, max(64, 4_000_000 // len(sets))))
+    for low in range(0, columns, step):
         a, b = np.searchsorted(column, [low, low + step])
         part = np.zeros((len(sets), step), np.float32)
         part[owner[a:b], column[a:b] - low] = 1

@@ -194,20 +194,22 @@ class Pipeline:
             lambda: portfolio.rebalance_dates(self.factors, s.every_days, self.keys),
         )
 
+    def _ranked(self) -> DataFrame:
+        return portfolio.rebalance_scores(
+            self.factors, self.rebalance_dates, self.keys, self.settings.factor_columns
+        )
+
     @property
     def scores(self) -> DataFrame:
-        return self._stage(
-            f"scores_{self._sel()}",
-            lambda: portfolio.rebalance_scores(
-                self.factors, self.rebalance_dates, self.keys, self.settings.factor_columns
-            ),
-        )
+        return self._stage(f"scores_{self._sel()}", self._ranked)
 
     @property
     def holdings(self) -> DataFrame:
+        """Taken from the scores if they are built, else ranked only as far as the best of each date."""
+        scores = self._built.get(f"scores_{self._sel()}")
         return self._stage(
             f"holdings_{self._sel()}",
-            lambda: portfolio.build_portfolio(self.scores, self.settings.top_n, self.keys),
+            lambda: portfolio.build_portfolio(self._ranked() if scores is None else scores, self.settings.top_n, self.keys),
         )
 
     # ---- valuation ----------------------------------------------------------

@@ -77,3 +77,8 @@ def test_panel_volatility_gathers_only_the_per_date_offsets(stages):
 
 def test_latest_delivery_is_limited_before_the_shuffle(stages):
     assert "WindowGroupLimit" in plan(stages["bars"])
+
+
+def test_the_best_of_a_date_are_taken_before_the_shuffle(pipe):
+    best = plan(portfolio.build_portfolio(portfolio.rebalance_scores(pipe.factors, pipe.rebalance_dates)))
+    assert best.count("WindowGroupLimit") == 2  # once in each task, once after the shuffle

@@ -1,8 +1,8 @@
 """Rule-based quality of documents, and how much each reads like trusted text.
 
 Two multinomials over hashed word n-grams are counted, one from trusted
-documents, one from the whole corpus. A document's score is the log-likelihood
-ratio of its n-grams under the two, divided by their number. Scores are sums of
+documents, one from the whole corpus, with equal shares of each language. A
+document's score is the log-likelihood ratio of its n-grams under the two, divided by their number. Scores are sums of
 whole micro-nats, so a rerun gives the same verdict whatever the task order.
 
 Everything is a column expression or an aggregate; texts are never shuffled.
@@ -82,23 +82,28 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
 
 
-def cell_ratios(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[int]:
+def cell_ratios(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> list[int]:
     """For each cell, the log-likelihood ratio of trusted to all text, in micro-nats; 0 without trusted text.
 
-    Counts cover every document. trusted_ids: one column, the ids of trusted documents.
+    Trusted text is scaled within each language to all text of that language, so the
+    languages' shares in it decide nothing. The less trusted text a language has, the
+    more its counts lean on all its text; with none they are equal. Counts cover every
+    document; documents without `lang_column` count as one language. trusted_ids: one
+    column, the ids of trusted documents.
     """
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    lang = F.col(lang_column) if lang_column in docs.columns else F.lit(None).cast("string")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(lang, F.lit("")).alias("lang"))
     marked = texts.join(broadcast_up_to(trusted, BROADCAST_ROWS), F.col("id") == F.col("trusted_id"), "left")
-    words = marked.select(F.col("trusted_id").isNotNull().alias("trusted"), F.array_remove(F.split(_without(F.coalesce("text", F.lit("")), GAPS[1:], " "), " "), "").alias("words"))
-    hashed = words.select("trusted", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    cells = hashed.select("trusted", F.explode(_cells(F.col("hashes"))).alias("cell"))
-    counts = {r["cell"]: r for r in cells.groupBy("cell").agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted")).collect()}  # at most CELLS rows
-    total, of_trusted = (sum(r[k] for r in counts.values()) for k in ("all", "trusted"))
-    if not of_trusted:
-        return [0] * CELLS
-    share = lambda r, k, n: ((r[k] if r else 0) + 1) / (n + CELLS)
-    return [round(1e6 * math.log(share(counts.get(c), "trusted", of_trusted) / share(counts.get(c), "all", total))) for c in range(CELLS)]
+    words = marked.select("lang", F.col("trusted_id").isNotNull().alias("trusted"), F.array_remove(F.split(_without(F.coalesce("text", F.lit("")), GAPS[1:], " "), " "), "").alias("words"))
+    hashed = words.select("lang", "trusted", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    cells = hashed.select("lang", "trusted", F.explode(_cells(F.col("hashes"))).alias("cell"))
+    counts = StageStore.fresh(docs.sparkSession, "quality-rules").write("counts", cells.groupBy("lang", "cell").agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted")))
+    sizes = counts.groupBy("lang").agg(F.sum("all").alias("all_size"), F.sum("trusted").alias("trusted_size"))
+    scaled = (F.col("trusted") * F.col("all_size").cast("double") + CELLS * F.col("all")) / (F.col("trusted_size") + CELLS)
+    each = counts.join(broadcast_up_to(sizes, BROADCAST_ROWS), "lang").select("cell", "all", F.round(1000 * scaled).cast("long").alias("scaled"))  # whole numbers add up alike in any order
+    sums = {r["cell"]: r for r in each.groupBy("cell").agg(F.sum("all").alias("all"), F.sum("scaled").alias("scaled")).collect()}  # at most CELLS rows
+    return [round(1e6 * math.log((sums[c]["scaled"] / 1000 + 1) / (sums[c]["all"] + 1))) if c in sums else 0 for c in range(CELLS)]
 
 
 def judge(docs: DataFrame, ratios: list[int], least_score: int = LEAST_SCORE, text_column: str = "text") -> DataFrame:

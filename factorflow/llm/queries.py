@@ -43,7 +43,7 @@ def _trusted(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Base measures of every document, its likeness to trusted text and whether to keep it."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     ratios = quality_rules.cell_ratios(docs, _trusted(spark, folder))
     return quality_rules.judge(docs, ratios).select("row.doc_id", *quality_rules.VERDICT)
 

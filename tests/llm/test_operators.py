@@ -92,6 +92,13 @@ def test_junk_reads_unlike_trusted_text(spark):
     assert min(score[k] for k, _ in good) > quality_rules.LEAST_SCORE > max(score[k] for k, _ in bad)
 
 
+def test_a_language_with_little_trusted_text_keeps_its_documents(spark):
+    text = lambda lang, k: " ".join(f"{lang}{(k * j) % 50} {lang}text" for j in range(60))
+    docs = spark.createDataFrame([(100 * n + k, text(lang, k), lang) for n, lang in enumerate(["en", "de", "fr"]) for k in range(1, 40)], "doc_id long, text string, lang string")
+    ratios = quality_rules.cell_ratios(docs, docs.where("doc_id < 40 OR doc_id IN (101, 102)").select("doc_id"))  # all English, two German, no French
+    assert quality_rules.judge(docs, ratios).agg(F.min("score")).first()[0] > quality_rules.LEAST_SCORE
+
+
 def test_disguises_map_back_to_the_source():
     for text, found in {
         "to jane (at) example (dot) com now": "jane (at) example (dot) com",

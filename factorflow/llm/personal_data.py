@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorflow.llm.spans import Span, apart, digest, ordered, written
+from factorflow.llm.spans import Span, beyond, digest, ordered, written
 from factorflow.llm.text_batches import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -136,7 +136,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, sums, spans, added = {k: [] for k in KINDS}, [], [], []
             for text in texts.slice(first, last - first).to_pylist():
                 base = plain(text)
-                more = apart(disguised(text), base)
+                more = beyond(disguised(text), base)
                 for kind in KINDS:
                     counts[kind].append(sum(s[2] == kind for s in base))
                 sums.append(digest(base))
@@ -151,7 +151,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Returns `id_column`, the number of plain finds n_email, n_ip, n_card and n_phone,
     the SHA-256 of their spans, `spans` with all finds as kind:start:end in code points,
-    end exclusive, and n_disguised, the finds that only the rewritten text shows.
+    end exclusive, and n_disguised, the finds that only the rewritten text shows. One of
+    those may overlap plain finds if it reaches beyond them.
     Null text counts as empty; repeated rows give repeated results; other columns are
     ignored, whatever their names.
     """

@@ -30,3 +30,18 @@ def apart(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
             held.append((start, end))
             out.append((start, end, kind))
     return out
+
+
+def beyond(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
+    """Those of `found` with a character that no span of `taken` and no earlier one of `found` covers."""
+    held = [(s, e) for s, e, _ in taken]
+    out = []
+    for start, end, kind in found:
+        at = start
+        for s, e in sorted(held):
+            if s <= at:
+                at = max(at, e)
+        if at < end:
+            held.append((start, end))
+            out.append((start, end, kind))
+    return out

@@ -109,6 +109,15 @@ def test_disguises_map_back_to_the_source():
     assert personal_data.disguised("we met at noon and left at one.") == []
 
 
+def test_a_partly_plain_address_is_found_whole(spark):
+    # addresses made up for the test
+    texts = ["jоhn@example.com", "john (dot) smith@example.com", "john@mail.example (dot) com", "john@example.com"]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for k, text in enumerate(texts):
+        assert f"email:0:{len(text)}" in found[k]["spans"].split(",")
+        assert (found[k]["n_email"], found[k]["n_disguised"]) == (1, int(k < 3))
+
+
 @pytest.mark.xfail(reason="prose with both words reads like a disguised address")
 def test_prose_about_a_dot_is_no_address():
     assert personal_data.disguised("we met at the dot of noon, at one") == []

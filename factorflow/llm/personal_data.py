@@ -40,8 +40,10 @@ DIGITS = {
     "five": "5", "fünf": "5", "cinco": "5", "cinq": "5", "six": "6", "sechs": "6", "seis": "6", "seven": "7", "sieben": "7", "siete": "7",
     "sept": "7", "eight": "8", "acht": "8", "ocho": "8", "huit": "8", "nine": "9", "neun": "9", "nueve": "9", "neuf": "9",
 }
-_DIGIT = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + "|[0-9])"
-SPELLED = re.compile(rf"\b(?=[a-zéü]){_DIGIT}(?:[\x20,-]{{1,2}}{_DIGIT}){{5,}}\b|\b[0-9](?:[\x20,-]{{1,2}}{_DIGIT}){{5,}}\b", re.I)
+_WORD = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + ")"
+_DIGIT, _GAP = rf"(?:{_WORD}|[0-9])", r"[\x20,-]{1,2}"
+#: Runs of any length with a spelled digit, as part of an address or number may have just one, and long runs of single figures.
+SPELLED = re.compile(rf"\b(?=[a-zéü0-9])(?:[0-9]{_GAP})*{_WORD}(?:{_GAP}{_DIGIT})*\b|\b[0-9](?:{_GAP}[0-9]){{5,}}\b", re.I)
 AT = re.compile(r"\s*[\[({<]\s*(?:at|@|ät|arroba|arobase)\s*[\])}>]\s*|\s+(?:at|arroba|arobase)\s+(?=[A-Za-z0-9-]+(?:\s*[\[({<]?\s*\b(?:dot|punkt|punto|point)\b|\.[A-Za-z]))", re.I)
 DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.|punkt|punto|point)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+(?:dot|punkt|punto|point)\s+(?=[A-Za-z0-9])", re.I)
 #: A text without any of these has no disguise: brackets around a sign, or its name between white space.

@@ -104,6 +104,9 @@ def test_disguises_map_back_to_the_source():
         "to jane (at) example (dot) com now": "jane (at) example (dot) com",
         "jоhn@example.com": "jоhn@example.com",
         "card four one one one 1 one one one one one one one one one one one ok": "four one one one 1 one one one one one one one one one one one",
+        "host one nine two dot one six eight dot one dot five is up": "one nine two dot one six eight dot one dot five",
+        "card 4111 one one one one 1111 1111 ok": "4111 one one one one 1111 1111",
+        "call +1 555 010 four two seven": "+1 555 010 four two seven",
     }.items():
         assert [text[a:b] for a, b, _ in personal_data.disguised(text)] == [found]
     assert personal_data.disguised("we met at noon and left at one.") == []

@@ -2,41 +2,44 @@
 
 Patterns find assigned passwords and tokens, access key ids and long hexadecimal
 strings. The random field learns from those finds what a secret looks like in its
-surroundings: it tags every token that holds a digit as the beginning, the inside
-or the outside of a secret, from its shape, the words around it and the file, and
-so also finds secrets that no pattern covers. Tokens without a digit are outside
-by definition; they part the chains, which Viterbi decodes one by one.
+surroundings: it tags every token of a text as the beginning, the inside or the
+outside of a secret, from its shape, the words around it and the file, and so also
+finds secrets that no pattern covers. Viterbi decodes the tokens of a text as one chain.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorflow.llm.spans import Span, apart, digest, ordered, written
+from factorflow.llm.spans import Span, beyond, digest, ordered, written
 from factorflow.llm.text_batches import slices
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-DIGIT = re.compile(r"[0-9]")
-TOKEN = re.compile(r"[A-Za-z0-9+/_-]+")
+DIGITS = re.compile(r"[0-9]+")
+TOKEN = re.compile(r"([A-Za-z0-9+/_-]+)")
+KINDS_OF_LETTERS = [(k, re.compile(f"[{p}]")) for k, p in (("d", "0-9"), ("x", "a-f"), ("l", "g-z"), ("u", "A-Z"), ("s", "+/_-"))]
 
 BEGIN, INSIDE, OUTSIDE = range(3)
-FEATURES = 1 << 12
-#: Texts with a digit that the random field learns from, at most, and tokens of each.
+FEATURES = 1 << 14
+#: Texts with a digit that the random field learns from, at most, and as many without; and tokens of each.
 LEARNED_TEXTS = 2000
 LEARNED_TOKENS = 100
-#: Characters between two tokens of one chain, at most.
-CHAIN_GAP = 2
-SHORTEST = 12
+#: Tokens in a row that are learned together.
+LEARNED_RUN = 25
+LEARNED_AT_ONCE = 64
+#: Strings whose scores are kept for the next text.
+KEPT_SCORES = 100_000
 REPLACEMENT = "[secret]"
 
 
@@ -50,41 +53,73 @@ def patterned(text: str) -> list[Span]:
     return ordered(found, KINDS)
 
 
-def chains(text: str) -> list[list[tuple[int, int]]]:
-    """Tokens that hold a digit, those close to each other in one chain."""
-    out: list[list[tuple[int, int]]] = []
-    match = DIGIT.search(text)
-    while match:
-        start = match.start()
-        while start and TOKEN.match(text[start - 1]):
-            start -= 1
-        end = TOKEN.match(text, match.start()).end()
-        if out and start - out[-1][-1][1] <= CHAIN_GAP:
-            out[-1].append((start, end))
-        else:
-            out.append([(start, end)])
-        match = DIGIT.search(text, end)
+def secret_parts(text: str) -> list[tuple[int, int]]:
+    """Where the secrets themselves stand in what `patterned` finds, without the names they are assigned to."""
+    assigned = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    return assigned + [(start, end) for start, end, kind in patterned(text) if kind != "assign"]
+
+
+def split(text: str) -> tuple[list[str], list[str]]:
+    """All tokens in text order, and what stands before, between and after them."""
+    pieces = TOKEN.split(text)
+    return pieces[1::2], pieces[::2]
+
+
+def places(tokens: list[str], gaps: list[str]) -> list[tuple[int, int]]:
+    out, at = [], 0
+    for gap, token in zip(gaps, tokens):
+        at += len(gap) + len(token)
+        out.append((at - len(token), at))
     return out
 
 
-def features(text: str, start: int, end: int, crowded: int) -> list[int]:
-    """Hashed traits of a token: its shape, its neighbours and its file."""
-    token = text[start:end]
-    size = min((end - start) // 4, 12)
-    kinds = "".join(k for k, p in (("d", "0-9"), ("x", "a-f"), ("l", "g-z"), ("u", "A-Z"), ("s", "+/_-")) if re.search(f"[{p}]", token))
-    before = text[max(0, start - 24) : start]
-    named = re.findall(r"[A-Za-z_]+", before)
-    sign = before.rstrip("\"' ")[-1:]
-    traits = (
-        "any", f"size {size}", f"kinds {kinds}", f"both {size} {kinds}", f"spread {8 * len(set(token)) // (end - start)}",
-        f"word {named[-1].lower() if named else ''}", f"sign {sign if not sign.isalnum() else 'a'}", f"quoted {before[-1:] in tuple('\"`') or before[-1:] == chr(39)}",
-        f"next {text[end : end + 1] if not text[end : end + 1].isalnum() else 'a'}", f"crowded {crowded}",
-    )
+def _shape(token: str) -> tuple[str, ...]:
+    size = min(len(token) // 4, 12)
+    kinds = "".join(k for k, p in KINDS_OF_LETTERS if p.search(token))
+    return "any", f"size {size}", f"kinds {kinds}", f"both {size} {kinds}", f"spread {8 * len(set(token)) // len(token)}"
+
+
+def _word_before(token: str) -> tuple[str, ...]:
+    return (f"word {token.lower()}",)
+
+
+def _gap_before(gap: str) -> tuple[str, ...]:
+    sign = gap.rstrip("\"' ")[-1:]
+    return f"sign {'a' if sign.isalnum() else sign}", f"quoted {gap[-1:] in tuple('\"`') or gap[-1:] == chr(39)}"
+
+
+def _gap_after(sign: str) -> tuple[str, ...]:
+    return (f"next {'a' if sign.isalnum() else sign}",)
+
+
+def _file(text: str) -> tuple[str, ...]:
+    return (f"crowded {min(1000 * len(DIGITS.findall(text)) // (len(text) + 1), 8)}",)
+
+
+#: Traits of a token: of its own shape, the word before it, and the characters on either side.
+TRAITS = (_shape, _word_before, _gap_before, _gap_after)
+
+
+def _sources(tokens: list[str], gaps: list[str]) -> tuple[list[str], ...]:
+    """For each of `TRAITS`, the string that it reads for every token."""
+    return tokens, ["", *tokens[:-1]], [g[-8:] for g in gaps[:-1]], [g[:1] for g in gaps[1:]]
+
+
+def _hashed(traits: tuple[str, ...]) -> list[int]:
     return [zlib.crc32(t.encode()) % FEATURES for t in traits]
 
 
-def _crowded(text: str, found: list[list[tuple[int, int]]]) -> int:
-    return min(1000 * sum(map(len, found)) // (len(text) + 1), 8)
+class _Scores(dict):
+    """Scores of each tag for a string's traits, computed when first asked for."""
+
+    def __init__(self, traits: Callable[[str], tuple[str, ...]], weights: np.ndarray) -> None:
+        self.traits, self.weights = traits, weights
+
+    def __missing__(self, key: str) -> tuple[float, ...]:
+        if len(self) >= KEPT_SCORES:
+            self.clear()
+        self[key] = found = tuple(self.weights[_hashed(self.traits(key))].sum(axis=0).tolist())
+        return found
 
 
 class RandomField:
@@ -95,86 +130,101 @@ class RandomField:
         self.steps = np.zeros((3, 3))
         self.steps[OUTSIDE, INSIDE] = -np.inf
         self.first = np.array([0, -np.inf, 0])
+        self._scores: list[_Scores] = []
 
     def learn(self, examples: list[tuple[list[list[int]], list[int]]], rounds: int = 8, rate: float = 0.2) -> None:
-        """Gradient ascent on the likelihood of the tags, by forward and backward sums."""
+        """Gradient ascent on the likelihood of the tags, by forward and backward sums over runs of equal length at once."""
+        by_length: dict[int, list] = {}
+        for example in examples:
+            by_length.setdefault(len(example[1]), []).append(example)
+        batches = [own[k : k + LEARNED_AT_ONCE] for _, own in sorted(by_length.items()) for k in range(0, len(own), LEARNED_AT_ONCE)]
+        batches = [(np.array([x[0] for x in b]), np.array([x[1] for x in b])) for b in batches]
+        seen, seen_steps = np.full(self.weights.shape, 1e-8), np.full((3, 3), 1e-8)  # squared gradients so far: they set the pace of each weight
         for turn in range(rounds):
-            pace = rate / (1 + turn)
-            for traits, tags in examples:
-                local = np.array([self.weights[t].sum(axis=0) for t in traits])
-                n = len(tags)
-                ahead, behind = np.zeros((n, 3)), np.zeros((n, 3))
-                ahead[0] = self.first + local[0]
-                for k in range(1, n):
-                    ahead[k] = local[k] + np.logaddexp.reduce(ahead[k - 1][:, None] + self.steps, axis=0)
-                for k in range(n - 2, -1, -1):
-                    behind[k] = np.logaddexp.reduce(self.steps + (local[k + 1] + behind[k + 1])[None, :], axis=1)
-                total = np.logaddexp.reduce(ahead[-1])
-                share = np.exp(ahead + behind - total)
-                for k, tag in enumerate(tags):
-                    wrong = -share[k]
-                    wrong[tag] += 1
-                    np.add.at(self.weights, traits[k], pace * wrong)
-                    if k:
-                        pair = -np.exp(ahead[k - 1][:, None] + self.steps + (local[k] + behind[k])[None, :] - total)
-                        pair[tags[k - 1], tag] += 1
-                        self.steps += pace * pair
-
-    def decode(self, traits: list[list[int]]) -> list[int]:
-        """The likeliest tags, by Viterbi."""
-        best, came = self.first + self.weights[traits[0]].sum(axis=0), []
-        for own in traits[1:]:
+            for k in np.random.default_rng(turn).permutation(len(batches)):
+                up, up_steps = self._gradient(*batches[k])
+                seen += up**2
+                seen_steps += up_steps**2
+                self.weights += rate * up / np.sqrt(seen)
+                self.steps += rate * up_steps / np.sqrt(seen_steps)
+        self._scores = []
+
+    def _gradient(self, traits: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        local = self.weights[traits].sum(axis=2)
+        n = tags.shape[1]
+        ahead, behind = np.zeros(local.shape), np.zeros(local.shape)
+        ahead[:, 0] = self.first + local[:, 0]
+        for k in range(1, n):
+            ahead[:, k] = local[:, k] + np.logaddexp.reduce(ahead[:, k - 1, :, None] + self.steps, axis=1)
+        for k in range(n - 2, -1, -1):
+            behind[:, k] = np.logaddexp.reduce(self.steps + (local[:, k + 1] + behind[:, k + 1])[:, None, :], axis=2)
+        total = np.logaddexp.reduce(ahead[:, -1], axis=1)
+        wrong = np.eye(3)[tags] - np.exp(ahead + behind - total[:, None, None])
+        up = np.stack([np.bincount(traits.ravel(), np.repeat(wrong[:, :, tag].ravel(), traits.shape[2]), FEATURES) for tag in range(3)], axis=1)
+        pairs = np.exp(ahead[:, :-1, :, None] + self.steps + (local + behind)[:, 1:, None, :] - total[:, None, None, None])
+        right = np.bincount((3 * tags[:, :-1] + tags[:, 1:]).ravel(), minlength=9).reshape(3, 3)
+        return up, right - pairs.sum(axis=(0, 1))
+
+    def decode(self, local: np.ndarray) -> list[int]:
+        """The likeliest tags, by Viterbi, given each token's scores."""
+        best, came = self.first + local[0], []
+        for own in local[1:]:
             ways = best[:, None] + self.steps
             came.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + self.weights[own].sum(axis=0)
+            best = ways.max(axis=0) + own
         tags = [int(best.argmax())]
         for back in reversed(came):
             tags.append(int(back[tags[-1]]))
         return tags[::-1]
 
     def secrets(self, text: str) -> list[Span]:
-        found = chains(text)
-        crowded, out = _crowded(text, found), []
-        for chain in found:
-            if max(end - start for start, end in chain) < SHORTEST:
-                continue
-            for (start, end), tag in zip(chain, self.decode([features(text, *t, crowded) for t in chain])):
-                if tag == BEGIN:
-                    out.append((start, end, "tagged"))
-                elif tag == INSIDE:
-                    out[-1] = (out[-1][0], end, "tagged")
-        return [s for s in out if s[1] - s[0] >= SHORTEST]
+        tokens, gaps = split(text)
+        if not tokens:
+            return []
+        self._scores = self._scores or [_Scores(t, self.weights) for t in TRAITS]
+        local = self.weights[_hashed(_file(text))].sum(axis=0)
+        for scores, source in zip(self._scores, _sources(tokens, gaps)):
+            local = local + np.fromiter(chain.from_iterable(map(scores.__getitem__, source)), float, 3 * len(tokens)).reshape(-1, 3)
+        # if no token can gain by a tag, with the best steps to it and from it, then all are outside
+        into, out = (max(0, x.max() - self.steps[OUTSIDE, OUTSIDE]) for x in (self.steps[:, :OUTSIDE], self.steps[:OUTSIDE, OUTSIDE]))
+        if (local[:, :OUTSIDE].max(axis=1) - local[:, OUTSIDE]).max() + into + out <= 0:
+            return []
+        found: list[Span] = []
+        for (start, end), tag in zip(places(tokens, gaps), self.decode(local)):
+            if tag == BEGIN:
+                found.append((start, end, "tagged"))
+            elif tag == INSIDE:
+                found[-1] = (found[-1][0], end, "tagged")
+        return found
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         order, traits, tags = [], [], []
         for key, text in zip(batch.column("draw").to_pylist(), batch.column("text").to_pylist()):
-            found = chains(text)
-            crowded, secret, left = _crowded(text, found), patterned(text), LEARNED_TOKENS
-            for chain in found:
-                chain = chain[:left]
-                left -= len(chain)
-                own, last = [], None
-                for start, end in chain:
-                    within = next((s for s in secret if s[0] <= start and end <= s[1]), None)
-                    own.append(OUTSIDE if within is None else INSIDE if within == last else BEGIN)
-                    last = within
-                if chain:
-                    order.append(key)
-                    traits.append([features(text, *t, crowded) for t in chain])
-                    tags.append(own)
+            tokens, gaps = split(text)
+            secret, at = secret_parts(text), places(tokens, gaps)
+            within = [next((s for s in secret if s[0] <= start and end <= s[1]), None) for start, end in at] if secret else [None] * len(at)
+            runs = [range(k, min(k + LEARNED_RUN, len(at))) for k in range(0, len(at), LEARNED_RUN)]
+            # runs with secrets first, then those with digits, then any
+            runs.sort(key=lambda r: (all(within[k] is None for k in r), not any(DIGITS.search(tokens[k]) for k in r), zlib.crc32(f"{key} {r.start}".encode())))
+            sources, file = _sources(tokens, gaps), _hashed(_file(text))
+            for run in runs[: LEARNED_TOKENS // LEARNED_RUN]:
+                order.append(key)
+                traits.append([file + [h for t, source in zip(TRAITS, sources) for h in _hashed(t(source[k]))] for k in run])
+                tags.append([OUTSIDE if within[k] is None else INSIDE if k > run.start and within[k] == within[k - 1] else BEGIN for k in run])
         yield pa.RecordBatch.from_arrays([pa.array(order, pa.int64()), pa.array(traits, pa.list_(pa.list_(pa.int32()))), pa.array(tags, pa.list_(pa.int32()))], ["draw", "traits", "tags"])
 
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> RandomField:
-    """Learn from at most `LEARNED_TEXTS` texts that hold a digit, drawn by a hash of id and text."""
-    texts = docs.where(F.col(text_column).rlike("[0-9]")).select(F.xxhash64(id_column, text_column).alias("draw"), F.col(text_column).alias("text"))
-    cut = texts.select("draw").orderBy("draw").limit(LEARNED_TEXTS).agg(F.max("draw")).first()[0]
-    field = RandomField()
-    if cut is not None:
-        rows = texts.where(F.col("draw") <= cut).mapInArrow(_examples, "draw long, traits array<array<int>>, tags array<int>").collect()
-        field.learn([(r["traits"], r["tags"]) for r in sorted(rows)])
+    """Learn from at most `LEARNED_TEXTS` texts that hold a digit and as many that hold none, drawn by a hash of id and text."""
+    texts = docs.where(F.col(text_column).isNotNull()).select(F.xxhash64(id_column, text_column).alias("draw"), F.col(text_column).alias("text"), F.col(text_column).rlike("[0-9]").alias("digit"))
+    field, rows = RandomField(), []
+    for own in (texts.where("digit"), texts.where("NOT digit")):
+        cut = own.select("draw").orderBy("draw").limit(LEARNED_TEXTS).agg(F.max("draw")).first()[0]
+        if cut is not None:
+            rows += own.where(F.col("draw") <= cut).select("draw", "text").mapInArrow(_examples, "draw long, traits array<array<int>>, tags array<int>").collect()
+    field.learn([(r["traits"], r["tags"]) for r in sorted(rows)])
     return field
 
 
@@ -186,7 +236,7 @@ def _scan(field: RandomField):
                 counts, sums, spans = {k: [] for k in KINDS}, [], []
                 for text in texts.slice(first, last - first).to_pylist():
                     base = patterned(text)
-                    every = [*base, *apart(field.secrets(text), base)]
+                    every = [*base, *beyond(field.secrets(text), base)]
                     for kind in KINDS:
                         counts[kind].append(sum(s[2] == kind for s in every))
                     sums.append(digest(base))
@@ -220,7 +270,7 @@ def redact_secrets(docs: DataFrame, field: RandomField, text_column: str = "text
             if text:
                 base = patterned(text)
                 parts, at = [], 0
-                for start, end, _ in sorted([*base, *apart(field.secrets(text), base)]):
+                for start, end, _ in sorted([*base, *beyond(field.secrets(text), base)]):
                     if start >= at:
                         parts += [text[at:start], REPLACEMENT]
                     at = max(at, end)  # overlapping finds are one secret

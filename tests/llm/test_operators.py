@@ -216,6 +216,20 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[60] is None and all(hidden[k].startswith('some words [secret]" then +1 (555)') for k in range(60))
 
 
+def test_short_and_letter_only_secrets_are_tagged(spark):
+    # credentials invented for the test
+    draw = np.random.default_rng(5)
+    word = lambda letters, n: "".join(draw.choice(list(letters), n))
+    prose = lambda: " ".join(draw.choice(["the", "house", "stands", "by", "a", "river", "and", "its", "garden"], 30))
+    secret = lambda k: word("abcdefghijkmnpqrstuvwxyz23456789", 9) if k % 2 else word("ABCDEFGHIJKLMNOPqrstuvwxyz", 20)
+    named = ["password", "secret", "token", "passwd"]
+    docs = spark.createDataFrame([(k, f"{prose()} {named[k % 4]}: {secret(k // 4)} {prose()}") for k in range(400)], "doc_id long, text string")
+    field = secret_scan.fit(docs)
+    for hidden in ("hunter2x9", "KqPzBwMtGxLrDvNsHyCu"):
+        text = f"the garden pwd: {hidden} and its river"
+        assert [text[a:b] for a, b, _ in field.secrets(text)] == [hidden]
+
+
 def test_classifier_scores_unseen_documents(spark):
     draw = np.random.default_rng(0)
     text = lambda label: " ".join(draw.choice(["sun", "moon", "star"] if label else ["BUY!!", "CHEAP!!", "NOW!!"], 40))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from factorflow.llm import (
     jaccard_join,
     language_evidence,
@@ -196,6 +197,13 @@ def test_packing_loses_no_token(docs):
     assert (packed.offset == lengths.cumsum() - packed.length).all() and lengths.sum().max() <= 64
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_the_pipeline_writes_token_ids(spark):
+    docs = spark.createDataFrame([(1, "some text"), (1, "other text")], "doc_id long, text string")
+    ids = [r["ids"] for r in corpus_pipeline.pack(spark, docs, "").collect()]
+    assert sorted(ids) == sorted([*own, 0] for own in map(list, byte_level_ids(["some text", "other text"], BYTES)))
+
+
 def test_patterns_hold_every_length():
     counts = {1: 7, 5: 3, 9: 2, 16: 1}
     held = {k: 0 for k in counts}

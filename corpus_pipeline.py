@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorflow.llm import jaccard_join, packing, quality_rules, secret_scan, source_mixing
 from factorflow.sources.store import StageStore
@@ -22,10 +23,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(jaccard_join.broadcast_up_to(dropped, jaccard_join.BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Rows are told apart by a key of their own, so that copies under one id, or under none, count as copies.
+    """
+    store = StageStore.fresh(spark, "one-of-each")
+    keyed = store.write("keyed", docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")))
+    groups = store.write("groups", jaccard_join.near_duplicates(keyed.select("row_key", "row.text"), "row_key"))
+    rank = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "row_key")
+    linked = groups.where("row_key <> component_id").select("component_id").distinct()
+    members = store.write("members", groups.join(linked, "component_id").join(keyed.select("row_key", rank.alias("rank")), "row_key").select("component_id", "rank"))
+    kept = members.groupBy("component_id").agg(F.min("rank").alias("first"))
+    dropped = members.join(kept, "component_id").where("rank.row_key <> first.row_key").select("rank.row_key")
+    return keyed.join(jaccard_join.broadcast_up_to(dropped, jaccard_join.BROADCAST_ROWS), "row_key", "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -178,6 +178,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(docs).collect()} == brute_components(texts)
 
 
+def test_one_copy_stays_also_under_equal_and_null_ids(spark):
+    other = STORY.replace("word", "thing").replace("place", "town")
+    rows = [(7, STORY), (7, STORY), (None, STORY), (3, STORY), (None, other), (None, other), (9, "alone here"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, STORY), (None, other), (9, "alone here"), (None, None)], key=str)
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_prefix_counts_match_encoding_each_prefix():
     counter, tokenizer = token_prefixes.PrefixCounter(WORDS), load(WORDS)

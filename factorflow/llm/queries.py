@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorflow.llm import (
+    collocations,
     jaccard_join,
     language_evidence,
+    line_runs,
     packing,
     paragraph_sketch,
+    periodic_runs,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -97,3 +100,30 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses to earlier ones, and a digest of what stays."""
+    kept = line_runs.drop_seen_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most, and digests of all and of what stays.
+
+    A run repeats length / period times; equal ones are told apart by the smaller start, then the smaller period.
+    """
+    repeats_more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    most = F.reduce("runs", F.get("runs", 0), lambda best, run: F.when(repeats_more(run, best), run).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "")
+    return periodic_runs.find_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocation_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that hold together most in each language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))

@@ -92,11 +92,15 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
-def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of every text of a string column, slice by slice; `lower` folds A-Z only."""
+def words(column: pa.Array, lower: bool = False, fold: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of every text of a string column, slice by slice.
+
+    `lower` folds A-Z only; `fold` instead names what each of the 256 bytes is read as.
+    """
+    fold = _LOWER if fold is None and lower else fold
     for first, last, data, bounds in slices(column):
-        if lower:
-            data = _LOWER[data]
+        if fold is not None:
+            data = fold[data]
         inside = np.zeros(len(data) + 2, bool)
         np.logical_not(GAP[data], out=inside[1:-1])
         begins = inside[1:] & ~inside[:-1]

@@ -35,5 +35,7 @@ def components(edges: DataFrame, store: StageStore, name: str) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("components still change after 999 rounds")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -6,11 +6,11 @@ it returns each text's component, not the pairs, whose number would grow with
 the square of a group of copies.
 
 Method, a grouped prefix join. All shingles stand in one global order, frequent
-ones last. Two sets that are similar enough share a shingle among their first
-`n - ceil(0.75 n) + 1`, their prefix. Texts with identical prefixes and sizes
-collapse into one group. Groups that share a prefix shingle and have compatible
-sizes meet in tiles; there, groups expand to their members' whole sets, which
-are compared exactly.
+ones last. Two sets that are similar enough share several shingles of their
+prefixes, a little over a quarter of each. Texts with identical prefixes and sizes
+collapse into one group. Pairs of groups that share too few prefix shingles for their
+sizes are dropped. The rest form clusters; there, groups expand to their members'
+whole sets, which are compared exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorflow.llm.components import components
@@ -31,10 +31,15 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Shingles put last in the global order: at most so many, the most frequent ones.
 FREQUENT = 1 << 17
-#: Blocks of groups that share a shingle: up to this size every group meets its elders directly.
+#: Prefixes are longer than needed by so many percent of a set, so that similar sets share several shingles of them.
+SPARE_PERCENT = 4
+#: Blocks of groups that share a shingle: up to this size every pair of groups is counted.
 SMALL_BLOCK = 8
-#: Shingles of one chunk of a large block; a tile holds two chunks.
-CHUNK_SHINGLES = 1 << 18
+#: Shingles of one part of a cluster, and what a smaller set counts as; a tile holds two parts at most.
+PART_WEIGHT = 1 << 18
+LEAST_WEIGHT = 128
+#: Texts of a large cluster that all of its parts are compared with.
+PIVOTS = 16
 BROADCAST_ROWS = 2_000_000
 
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -100,7 +105,7 @@ def _prefixes(frequent: np.ndarray):
                 at = np.minimum(np.searchsorted(known, s), max(len(known) - 1, 0))
                 common = known[at] == s if len(known) else np.zeros(n, bool)
                 prefix = s[~common]
-                take = n + (-PERCENT * n // 100) + 1
+                take = min(n, n + (-PERCENT * n // 100) + 1 + SPARE_PERCENT * n // 100)
                 if len(prefix) < take:
                     prefix = np.concatenate([prefix, frequent[np.sort(order[at[common]])]])
                 prefix = prefix[:take]
@@ -117,7 +122,9 @@ def _prefixes(frequent: np.ndarray):
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column("id"), _list_array(list(shingle_sets(batch.column("text"))))], ["id", "shingles"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("tiles"), batch.column("id"), _list_array(list(shingle_sets(batch.column("text"))))], ["tiles", "id", "shingles"]
+        )
 
 
 def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -138,11 +145,13 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         part = np.zeros((len(sets), step), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
         common += part @ part.T
-    near = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    near = np.zeros((len(sets), len(sets)), bool)
+    for row in range(len(sets)):
+        near[row] = (100 + PERCENT) * common[row].astype(np.int64) >= PERCENT * (sizes[row] + sizes)
     links, left = [], np.ones(len(sets), bool)
     while left.any():
-        reached = np.zeros(len(sets), bool)
         root = int(np.argmax(left))
+        reached = np.zeros(len(sets), bool)
         reached[root] = True
         edge = reached.copy()
         while edge.any():
@@ -154,7 +163,7 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def _links_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each tile, of rows sorted by tile."""
+    """Links within each tile, of rows sorted by tile, then id."""
     ids: list[int] = []
     sets: list[np.ndarray] = []
     tile = None
@@ -170,41 +179,93 @@ def _links_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if t != tile:
                 yield done()
                 ids, sets, tile = [], [], t
-            ids.append(i)
-            sets.append(np.array(values[offsets[k] : offsets[k + 1]]))
+            if not ids or ids[-1] != i:
+                ids.append(i)
+                sets.append(np.array(values[offsets[k] : offsets[k + 1]]))
     yield done()
 
 
-def _tiles(groups: DataFrame, variants: DataFrame, store: StageStore) -> DataFrame:
-    """(tile, group_id): groups that must be compared with each other, so that every similar pair shares a tile."""
-    token = Window.partitionBy("shingle")
+def _edges(prefixes: DataFrame, store: StageStore) -> DataFrame:
+    """(a, b) of groups that may hold similar sets, connecting every two groups that do.
+
+    Two similar sets share at least as many shingles of their prefixes as their
+    overlap needs beyond what lies outside both (`need`). Shingles of small blocks are
+    counted for each pair. A pair that shares none of those shares shingles of large
+    blocks alone; each of its sets then has at least its `spare` shingles there.
+    """
+    block = Window.partitionBy("shingle")
     blocks = store.write(
         "blocks",
-        groups.select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
-        .withColumns({"groups": F.count("*").over(token), "eldest": F.min("group_id").over(token)})
+        prefixes.select("group_id", "n_shingles", (F.col("n_shingles") - F.size("prefix")).alias("rest"), F.explode("prefix").alias("shingle"))
+        .withColumn("groups", F.count("*").over(block))
         .where("groups > 1"),
     )
+    large = blocks.where(F.col("groups") > SMALL_BLOCK)
+    in_large = store.write("in-large", large.groupBy("group_id").agg(F.count("*").alias("in_large")))
     small = blocks.where(F.col("groups") <= SMALL_BLOCK)
     a, b = small.alias("a"), small.alias("b")
     fits = (F.least("a.n_shingles", "b.n_shingles") * 100 >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles")) & (F.col("a.group_id") < F.col("b.group_id"))
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).select(F.col("a.group_id").alias("tile"), F.col("b.group_id").alias("group_id")).distinct()
-    met = met.unionByName(met.select("tile", F.col("tile").alias("group_id")).distinct())
-    inner = variants.groupBy("group_id").count().where("count > 1").select(F.col("group_id").alias("tile"), "group_id")
-    met = met.unionByName(inner).distinct().select(F.xxhash64("tile").alias("tile"), "group_id")
-
-    large = blocks.where(F.col("groups") > SMALL_BLOCK)
-    clusters = components(large.select(F.col("group_id").alias("a"), F.col("eldest").alias("b")), store, "clusters")
-    sized = large.select("group_id", "n_shingles").distinct().join(clusters.withColumnRenamed("node", "group_id"), "group_id")
-    order = Window.partitionBy("component").orderBy("n_shingles", "group_id")
-    chunked = store.write("chunks", sized.withColumn("chunk", F.floor(F.sum("n_shingles").over(order) / CHUNK_SHINGLES)))
-    chunk = chunked.groupBy("component", "chunk").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-    c, d = chunk.alias("c"), chunk.alias("d")
-    near = (F.col("c.component") == F.col("d.component")) & (F.col("c.chunk") <= F.col("d.chunk")) & (F.col("c.high") * 100 >= PERCENT * F.col("d.low"))
-    pairs = c.join(d, near).select(
-        F.xxhash64("c.component", "c.chunk", "d.chunk").alias("tile"), F.col("c.component").alias("component"),
-        F.explode(F.array_distinct(F.array("c.chunk", "d.chunk"))).alias("chunk"),
+    overlap = F.ceil(PERCENT * (F.col("a.n_shingles") + F.col("b.n_shingles")) / (100 + PERCENT))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).groupBy(F.col("a.group_id").alias("a"), F.col("b.group_id").alias("b")).agg(
+        F.count("*").alias("shared"), F.max(overlap - F.greatest("a.rest", "b.rest")).alias("need")
     )
-    return met.unionByName(chunked.join(pairs, ["component", "chunk"]).select("tile", "group_id")).distinct()
+    for side in ("a", "b"):
+        met = met.join(in_large.select(F.col("group_id").alias(side), F.col("in_large").alias(f"{side}_large")), side, "left")
+    met = met.where("shared + least(coalesce(a_large, 0), coalesce(b_large, 0)) >= need").select("a", "b")
+    spare = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * SPARE_PERCENT / 100))
+    weighty = large.join(in_large, "group_id").where(F.col("in_large") >= spare)
+    hubs = weighty.groupBy("shingle").agg(F.min("group_id").alias("b"))
+    return met.unionByName(weighty.join(hubs, "shingle").select(F.col("group_id").alias("a"), "b").distinct())
+
+
+def _links(texts: DataFrame, tiles: DataFrame, store: StageStore, name: str) -> DataFrame:
+    """(a, b) that join all similar texts of each tile; a text's shingles are sent once to each of its tiles."""
+    of_text = store.write(f"{name}-tiles", tiles.groupBy("id").agg(F.collect_set("tile").alias("tiles")))
+    sets = texts.join(broadcast_up_to(of_text, BROADCAST_ROWS), "id").select("tiles", "id", "text").mapInArrow(_whole_sets, "tiles array<long>, id long, shingles array<long>")
+    sent = sets.select(F.explode("tiles").alias("tile"), "id", "shingles").repartition("tile").sortWithinPartitions("tile", "id")
+    return store.write(name, sent.mapInArrow(_links_of_tiles, "a long, b long"))
+
+
+def _part(salt: int, weight: str) -> Column:
+    """Which part of its cluster a text is in, all parts together weighing `weight`."""
+    return F.pmod(F.xxhash64(F.lit(salt), "id"), F.ceil(F.col(weight) / PART_WEIGHT))
+
+
+def _similar(texts: DataFrame, members: DataFrame, edges: DataFrame, store: StageStore) -> DataFrame:
+    """(a, b) that join all similar texts, given the edges between their groups.
+
+    Most clusters of groups fit one tile. A larger one is cut into parts. Each part is
+    compared within itself and with a few pivots that all parts share, which joins
+    copies of one text across parts. Whatever is then still outside the cluster's
+    largest component is compared with the whole cluster.
+    """
+    clusters = components(edges, store, "clusters").withColumnsRenamed({"node": "group_id", "component": "cluster"})
+    several = members.groupBy("group_id").count().where("count > 1").select("group_id")
+    clusters = clusters.unionByName(several.join(clusters, "group_id", "left_anti").withColumn("cluster", F.col("group_id")))
+    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
+    placed = store.write("placed", members.join(clusters, "group_id").select("cluster", "id", weight.alias("weight")))
+    total = placed.groupBy("cluster").agg(F.sum("weight").alias("total"))
+    placed = store.write("parts", placed.join(total, "cluster").withColumn("part", _part(0, "total")))
+    tile = lambda *what: F.xxhash64(*what).alias("tile")
+    large = placed.where(F.col("total") > PART_WEIGHT)
+    draw = Window.partitionBy("cluster").orderBy(F.xxhash64(F.lit(1), "id"), "id")
+    pivots = large.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= PIVOTS)
+    spread = pivots.select("cluster", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("total") / PART_WEIGHT) - 1)).alias("part"))
+    links = _links(texts, placed.select(tile("cluster", "part"), "id").unionByName(spread.select(tile("cluster", "part"), "id")), store, "links")
+    if large.isEmpty():
+        return links
+
+    found = components(links, store, "joined")
+    joined = store.write("joined", large.join(found, large.id == found.node, "left").select(large["*"], F.coalesce("component", "id").alias("component")))
+    sizes = joined.groupBy("cluster", "component").count()
+    main = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    outside = joined.join(main, "cluster").where("component <> main").select("cluster", "id", "weight", "total")
+    left = outside.groupBy("cluster").agg(F.sum("weight").alias("left"))
+    outside = store.write("outside", outside.join(left, "cluster").withColumn("slice", _part(2, "left")))
+    slices = outside.select("cluster", "slice").distinct()
+    every = large.join(slices, "cluster").select(tile(F.lit(3), "cluster", "slice", "part"), "id")
+    again = outside.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("total") / PART_WEIGHT) - 1)))
+    return links.unionByName(_links(texts, every.unionByName(again.select(tile(F.lit(3), "cluster", "slice", "part"), "id")), store, "far-links"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -222,14 +283,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = store.write("sets", texts.mapInArrow(_prefixes(frequent), "id long, n_shingles long, set_key long, prefix_key long, prefix array<long>"))
     named = sets.where("n_shingles > 0 AND id IS NOT NULL")
     same = ["n_shingles", "prefix_key"]
-    groups = named.groupBy(*same).agg(F.min("id").alias("group_id"), F.any_value("prefix").alias("prefix"))
     members = store.write("variants", named.groupBy(*same, "set_key").agg(F.min("id").alias("id")).withColumn("group_id", F.min("id").over(Window.partitionBy(*same))))
-    tiles = _tiles(groups, members, store)
-    tiles = store.write("tiles", tiles.join(members.select("group_id", "id"), "group_id").select("tile", "id"))
-    wanted = broadcast_up_to(tiles.select("id").distinct(), BROADCAST_ROWS)
-    whole = texts.join(wanted, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles array<long>").dropDuplicates(["id"])
-    links = tiles.join(whole, "id").repartition("tile").sortWithinPartitions("tile").mapInArrow(_links_of_tiles, "a long, b long")
-    found = components(links, store, "links")
+    heads = members.where("id = group_id").select("id")
+    copies = store.write("copies", named.select("id").join(heads, "id", "left_anti"))
+    prefixes = named.join(broadcast_up_to(copies, BROADCAST_ROWS), "id", "left_anti").withColumnRenamed("id", "group_id")
+    links = _similar(texts, members, _edges(prefixes, store), store)
+    found = components(links, store, "found")
     joined = members.join(found, members.id == found.node, "left").select(*same, "set_key", F.coalesce("component", "id").alias("component_id"))
     keyed = sets.select("id", *same, "set_key", F.col("id").isNotNull().alias("named"))
     joined = joined.withColumn("named", F.lit(True))

@@ -178,6 +178,31 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(docs).collect()} == brute_components(texts)
 
 
+def test_many_near_copies_of_a_short_text(spark):
+    words = [f"word{k}" for k in range(40)]
+    copies = [(k, " ".join([f"own{k}", *words] if k % 2 else [*words, f"own{k}"])) for k in range(20_000)]
+    apart = [(20_000 + k, " ".join(f"{w}of{k}" for w in words)) for k in range(20)]
+    docs = spark.createDataFrame(copies + apart, "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {k: 0 if k < 20_000 else k for k in found} and len(found) == 20_020
+
+
+def test_clusters_beyond_one_part_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_WEIGHT", 600)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 1)
+    draw = np.random.default_rng(6)
+    shared, texts = [f"common{k}" for k in range(40)], {}
+    for family in range(4):
+        base = shared + [f"w{family}x{k}" for k in range(14)]
+        for _ in range(15):
+            own = list(base)
+            for k in draw.integers(0, len(base), draw.integers(0, 3)):
+                own[k] = f"new{draw.integers(1000)}"
+            texts[len(texts)] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(docs).collect()} == brute_components(texts)
+
+
 def test_one_copy_stays_also_under_equal_and_null_ids(spark):
     other = STORY.replace("word", "thing").replace("place", "town")
     rows = [(7, STORY), (7, STORY), (None, STORY), (3, STORY), (None, other), (None, other), (9, "alone here"), (None, None)]

@@ -35,7 +35,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Cells of the bitmap of frequent phrases, as a power of two.
 BITMAP_BITS = 25
 #: Entries that a task holds before it hands them on.
-HELD_ENTRIES = 1_000_000
+HELD_ENTRIES = 1_500_000
 STRIPE = "lang string, prefix binary, word string, next array<binary>, count array<long>"
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -62,11 +62,15 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - BITMAP_BITS)
 
 
-def _entries(batch: pa.RecordBatch, length: int, frequent: np.ndarray | None, names: dict[int, str]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Counted stripe entries of a batch: key, stripe key, language key, prefix words, next word (0: none that counts), count."""
-    langs = batch.column("lang").to_pylist()
-    keys = {lang: _language_key(lang) for lang in set(langs)}
-    of_row = np.array([keys[lang] for lang in langs], np.uint64)
+def _entries(
+    batch: pa.RecordBatch, length: int, frequent: np.ndarray | None, langs: dict[str, int], names: dict[int, str]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Counted stripe entries of a batch: stripe key, number of the language, prefix words, next word (0: none that counts), count."""
+    column = batch.column("lang").to_pylist()
+    for lang in set(column):
+        langs.setdefault(lang, len(langs))
+    number = np.array([langs[lang] for lang in column], np.int32)
+    of_row = np.array([_language_key(lang) for lang in langs], np.uint64)[number]
     for w in words(batch.column("text"), fold=_FOLD):
         if len(w.starts) < max(length, 1):
             continue
@@ -92,16 +96,18 @@ def _entries(batch: pa.RecordBatch, length: int, frequent: np.ndarray | None, na
             for name, k in zip(found.tolist(), start[where].tolist()):
                 if name not in names:
                     names[name] = w.data[w.starts[k] : w.ends[k]].tobytes().decode()
-        yield prefix[one], languages[start], hashes[start[:, None] + np.arange(length)], follows[one], count
+        yield prefix[one], number[text[start]], hashes[start[:, None] + np.arange(length)], follows[one], count.astype(np.int32)
 
 
 def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """Entries of one stripe and next word as one, by stripe."""
-    prefix, languages, before, follows, count = (np.concatenate(column) for column in zip(*parts))
+    prefix, language, before, follows, count = (np.concatenate(column) for column in zip(*parts))
+    parts.clear()
     order = np.lexsort((follows, prefix))
     prefix, follows = prefix[order], follows[order]
     new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (follows[1:] != follows[:-1])]))
-    return prefix[new], languages[order][new], before[order][new], follows[new], np.add.reduceat(count[order], new)
+    first = order[new]
+    return prefix[new], language[first], before[first], follows[new], np.add.reduceat(count[order], new)
 
 
 def _bytes_of(values: np.ndarray) -> pa.Array:
@@ -115,14 +121,14 @@ def _bytes_of(values: np.ndarray) -> pa.Array:
 def _stripes_of_texts(length: int, frequent: np.ndarray | None):
     """A function from batches of (lang, text) to stripes: each prefix of `length` words with what follows it, how often."""
 
-    def written(entries: tuple[np.ndarray, ...], langs: dict[int, str], names: dict[int, str]) -> pa.RecordBatch:
-        prefix, languages, before, follows, count = entries
+    def written(entries: tuple[np.ndarray, ...], langs: dict[str, int], names: dict[int, str]) -> pa.RecordBatch:
+        prefix, language, before, follows, count = entries
         first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
         offsets = pa.array(np.append(first, len(prefix)).astype(np.int32))
         following = pa.compute.if_else(pa.array(follows != 0), _bytes_of(follows[:, None]), pa.scalar(b"", pa.binary()))
         word = [names[int(h)] for h in before[first, 0]] if length == 1 else [None] * len(first)
         return pa.RecordBatch.from_arrays(
-            [pa.array([langs[int(k)] for k in languages[first]], pa.string()), _bytes_of(before[first]), pa.array(word, pa.string()),
+            [pa.array(list(langs), pa.string()).take(pa.array(language[first])), _bytes_of(before[first]), pa.array(word, pa.string()),
              pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(count, pa.int64()))],
             ["lang", "prefix", "word", "next", "count"],
         )
@@ -131,8 +137,7 @@ def _stripes_of_texts(length: int, frequent: np.ndarray | None):
         held: list[tuple[np.ndarray, ...]] = []
         size, langs, names = 0, {}, {}
         for batch in batches:
-            langs |= {_language_key(lang): lang for lang in set(batch.column("lang").to_pylist())}
-            for entries in _entries(batch, length, frequent, names):
+            for entries in _entries(batch, length, frequent, langs, names):
                 held.append(entries)
                 size += len(entries[0])
                 if size > 2 * HELD_ENTRIES:
@@ -140,7 +145,8 @@ def _stripes_of_texts(length: int, frequent: np.ndarray | None):
                     size = len(held[0][0])
                     if size > HELD_ENTRIES:
                         yield written(held[0], langs, names)
-                        held, size, names = [], 0, {}
+                        held, size = [], 0
+                        names.clear()
         if size:
             yield written(_added_up(held), langs, names)
 

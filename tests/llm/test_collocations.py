@@ -47,6 +47,14 @@ def test_ranks_match_a_plain_count(spark, least, top, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain(texts(), least, top)
 
 
+def test_long_texts_hand_on_their_counts_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_ENTRIES", 500)
+    draw = random.Random(4)
+    rows = [("en", " ".join(f"w{int(draw.paretovariate(0.7)) % 3000}" for _ in range(90_000))) for _ in range(2)]
+    found = collocations.mine_collocations(spark.createDataFrame(rows, "lang string, text string").coalesce(1))
+    assert sorted(map(tuple, found.collect())) == plain(rows, 100, 2000)
+
+
 def test_no_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([("en", "red car " * 9, "x", 1)], "lang string, text string, phrase string, count int")
     assert [r["phrase"] for r in collocations.mine_collocations(docs, least=9).collect()] == [r[2] for r in plain([("en", "red car " * 9)], 9, 99)]

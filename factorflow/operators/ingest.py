@@ -93,14 +93,19 @@ def universe_codes(universe: DataFrame) -> DataFrame:
     return universe.select(F.col("code").alias("ts_code")).distinct()
 
 
+def _of_members(rows: DataFrame, universe: DataFrame | None) -> DataFrame:
+    """Rows of universe members; all rows without a universe."""
+    return rows if universe is None else rows.join(universe_codes(universe), "ts_code", "left_semi")
+
+
 def ingest_daily_bars(
     stock_daily: DataFrame,
-    universe: DataFrame,
+    universe: DataFrame | None,
     start: dt.date,
     end: dt.date,
     keep_delivery: bool = False,
 ) -> DataFrame:
-    """One bar per (ts_code, trade_date) for universe members inside the window.
+    """One bar per (ts_code, trade_date) for universe members (None: every symbol) inside the window.
 
     Whole extracts holding an unparsable date are left out; of the remaining
     deliveries of a bar, the latest wins. With `keep_delivery` the result keeps
@@ -109,9 +114,9 @@ def ingest_daily_bars(
     rows = (
         landed_bars(stock_daily)
         .where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-        .join(universe_codes(universe), "ts_code", "left_semi")
         .join(bad_bar_extracts(stock_daily), "extract_id", "left_anti")
     )
+    rows = _of_members(rows, universe)
     out = keep_latest(rows, ["ts_code", "trade_date"], BAR_PRECEDENCE)
     cols = ["ts_code", "trade_date", *BAR_COLUMNS]
     return out.select(*cols, *DELIVERY_COLUMNS) if keep_delivery else out.select(*cols)
@@ -126,20 +131,16 @@ def landed_valuation(valuation: DataFrame) -> DataFrame:
 
 def ingest_valuation(
     valuation: DataFrame,
-    universe: DataFrame,
+    universe: DataFrame | None,
     start: dt.date,
     end: dt.date,
     keep_delivery: bool = False,
 ) -> DataFrame:
-    """One ratio row per (ts_code, trade_date) for members inside the window, latest delivery first.
+    """One ratio row per (ts_code, trade_date) for members (None: every symbol) inside the window, latest delivery first.
 
     Ratios pass through unchanged: negative, extreme and missing values included.
     """
-    rows = (
-        landed_valuation(valuation)
-        .where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-        .join(universe_codes(universe), "ts_code", "left_semi")
-    )
+    rows = _of_members(landed_valuation(valuation).where(F.col("trade_date").between(F.lit(start), F.lit(end))), universe)
     out = keep_latest(rows, ["ts_code", "trade_date"], RATIO_PRECEDENCE)
     cols = ["ts_code", "trade_date", *RATIO_COLUMNS]
     return out.select(*cols, *DELIVERY_COLUMNS) if keep_delivery else out.select(*cols)

@@ -13,7 +13,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.operators import cleaning, factors, ingest, performance, portfolio, research
+from factorflow.operators import (
+    cleaning,
+    costs,
+    factor_weights,
+    factors,
+    industry,
+    ingest,
+    performance,
+    portfolio,
+    research,
+    revisions,
+    survivorship,
+)
 from factorflow.plans.pipeline import BAR_OUTPUT, VALUATION_OUTPUT, Pipeline
 from factorflow.settings import Settings
 from factorflow.sources import csv_tables
@@ -339,6 +351,51 @@ def portfolio_param_sweep(
     ))
 
 
+def evaluate_after_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily portfolio value after trading costs, against the benchmark index."""
+    p = pipeline(spark, folder, "evaluate_after_costs")
+    return _report(p, "daily_after_costs", costs.value_after_costs(p.clean, p.holdings, p.index_bars, p.settings.initial_cash))
+
+
+def risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Return, volatility, tracking error and drawdown after costs, per month and overall."""
+    p = pipeline(spark, folder, "risk_report")
+    daily = p.store.stage("daily_after_costs", lambda: costs.value_after_costs(p.clean, p.holdings, p.index_bars, p.settings.initial_cash))
+    return _report(p, "risk_report", costs.risk_report(daily))
+
+
+# ---- what the selection rests on ----------------------------------------------
+def survivorship_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns of picks from the latest index members and from the members at the time."""
+    p = pipeline(spark, folder, "survivorship_bias")
+    s, stage = p.settings, p.store.stage
+    bars = stage("every_bar", lambda: ingest.ingest_daily_bars(p.landed.stock_daily, None, s.start, s.end))
+    ratios = stage("every_ratio", lambda: ingest.ingest_valuation(p.landed.valuation, None, s.start, s.end))
+    panel = stage("every_panel", lambda: cleaning.clean_panel(bars, ratios))
+    scored = stage("every_factor", lambda: factors.factor_panel(panel, (), s.momentum_rows, s.vol_rows))
+    dates = stage("dates", lambda: portfolio.rebalance_dates(scored, s.every_days))
+    bias = survivorship.survivorship_bias(panel, scored, dates, p.landed.index_constituents, s.index_code, s.top_n)
+    return _report(p, "survivorship_bias", bias)
+
+
+def sector_neutral_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor scores within each industry, with the industry's ratio medians."""
+    p = pipeline(spark, folder, "sector_neutral_scores")
+    return _report(p, "sector_scores", industry.sector_neutral_scores(p.factors, p.clean, p.rebalance_dates, p.landed.stock_industry))
+
+
+def learn_factor_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor weights learned from earlier returns, and the picks under them, per rebalance date."""
+    p = pipeline(spark, folder, "learn_factor_weights")
+    return _report(p, "factor_weights", factor_weights.learn_factor_weights(p.scores, p.clean, p.settings.top_n))
+
+
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars that the vendor changed between deliveries."""
+    p = pipeline(spark, folder, "bar_revisions")
+    return _report(p, "bar_revisions", revisions.bar_revisions(p.landed.stock_daily, p.landed.fetch_log))
+
+
 # ---- whole run --------------------------------------------------------------
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows produced by each stage, in one aggregate over the tagged stage tables."""

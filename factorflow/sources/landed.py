@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The raw tables a downloader lands, by name.
-LANDED = ("stock_daily", "valuation", "index_constituents", "index_daily", "fetch_log")
+LANDED = ("stock_daily", "valuation", "index_constituents", "index_daily", "fetch_log", "stock_industry")
 
 
 @dataclass(frozen=True)
@@ -71,6 +71,10 @@ class LandedTables:
     def fetch_log(self) -> DataFrame:
         return self.read("fetch_log")
 
+    @property
+    def stock_industry(self) -> DataFrame:
+        return self.read("stock_industry")
+
 
 def union_extracts(frames: Sequence[DataFrame]) -> DataFrame:
     """Append extracts by column name, keeping duplicates.

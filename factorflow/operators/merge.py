@@ -1,24 +1,31 @@
-"""Merging newly landed deliveries into a stored keyed table.
-
-A stored table keeps, per key, the row of the latest delivery (`fetched_at`,
-then `extract_id`). A batch is merged by rewriting only the partitions it
-touches: the stored rows of those partitions and the batch are unioned and the
-latest delivery of each key is kept. Re-applying a batch leaves the table
-unchanged, which makes merges safe to retry after a lost executor or a
-restarted stream.
+"""Merging newly landed deliveries into stored tables.
+
+A batch is merged by rewriting only the partitions it touches: their stored rows and
+the batch are put together and the preferred row of each key stays. Applying a batch
+again changes nothing, and so does the way in which landed files are dealt out to
+batches.
+
+Ratios keep the latest delivery of each key. For bars that is not enough: an extract
+that holds an unparsable date is left out whole, and this may show only in a later
+batch, after its rows have replaced good ones. The bar table therefore keeps one row for
+each delivery of a bar, beside a list of bad extracts; `current_bars` picks from them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorflow.operators import ingest
 from factorflow.operators.grouping import keep_latest
 from factorflow.sources.store import StageStore
+from factorflow.sources.versions import VersionedTable
 
 MONTH = "trade_month"
+BAR = ("ts_code", "trade_date")
 
 
 def with_month(df: DataFrame, date: str = "trade_date") -> DataFrame:
@@ -26,34 +33,42 @@ def with_month(df: DataFrame, date: str = "trade_date") -> DataFrame:
     return df.withColumn(MONTH, F.date_format(date, "yyyy-MM"))
 
 
-def merge_latest(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str] = ("fetched_at", "extract_id"),
-) -> DataFrame:
-    """Stored rows and batch rows, one per key: the largest in `order`."""
-    return keep_latest(stored.unionByName(batch), key, order)
-
-
 def upsert(
-    store: StageStore,
-    name: str,
+    table: VersionedTable,
     batch: DataFrame,
     key: Sequence[str],
     order: Sequence[str] = ("fetched_at", "extract_id"),
-    partition: str = MONTH,
+    partition: str | None = MONTH,
 ) -> None:
-    """Merge `batch` into the stored table `name`, partition by partition.
+    """Merge `batch` into `table`, one row per `key`: the largest in `order`.
 
-    Creates the table from the batch when it does not exist. Only the
-    partitions that occur in the batch are read and rewritten; the partition
-    list is bounded by the calendar.
+    Creates the table when it does not exist. The partitions that occur in the batch are
+    listed on the driver; they are months, bounded by the calendar.
     """
-    if not store.complete(name):
-        store.write(name, keep_latest(batch, key, order), [partition])
-        return
-    touched = batch.select(partition).distinct()
-    stored = store.read(name, batch.schema).join(F.broadcast(touched), partition, "left_semi")
-    merged = merge_latest(stored, batch.select(*stored.columns), key, order)
-    store.overwrite_partitions(name, merged, [partition])
+    batch = batch.persist()
+    try:
+        touched = None if partition is None else [r[0] for r in batch.select(partition).distinct().collect()]
+        rows = table.read(touched).unionByName(batch) if table.exists() else batch
+        table.replace(keep_latest(rows, key, order), partition)
+    finally:
+        batch.unpersist()
+
+
+def upsert_ratios(store: StageStore, name: str, rows: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> None:
+    """Merge landed ratio rows into the stored table `name`, under the rules of the valuation load."""
+    batch = with_month(ingest.ingest_valuation(rows, universe, start, end, keep_delivery=True))
+    upsert(VersionedTable(store, name), batch, BAR, ingest.RATIO_PRECEDENCE)
+
+
+def upsert_bars(store: StageStore, name: str, rows: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> None:
+    """Merge landed bar rows into the stored table `name`, under the rules of the bar load."""
+    upsert(VersionedTable(store, f"{name}_bad_extracts"), ingest.bad_bar_extracts(rows), ["extract_id"], ["extract_id"], None)
+    kept = ingest.landed_bars(rows).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
+    kept = keep_latest(kept.join(ingest.universe_codes(universe), "ts_code", "left_semi"), [*BAR, "extract_id"], ingest.BAR_PRECEDENCE)
+    upsert(VersionedTable(store, name), with_month(kept), [*BAR, "extract_id"], ingest.BAR_PRECEDENCE)
+
+
+def current_bars(store: StageStore, name: str) -> DataFrame:
+    """The preferred delivery of each stored bar, extracts with an unparsable date left out."""
+    good = VersionedTable(store, name).read().join(VersionedTable(store, f"{name}_bad_extracts").read(), "extract_id", "left_anti")
+    return keep_latest(good, BAR, ingest.BAR_PRECEDENCE)

@@ -31,6 +31,7 @@ from factorflow.settings import Settings
 from factorflow.sources import csv_tables
 from factorflow.sources.landed import LandedTables
 from factorflow.sources.store import StageStore
+from factorflow.sources.versions import VersionedTable
 
 PANEL_OUTPUT = list(cleaning.PANEL_COLUMNS)
 FACTOR_OUTPUT = list(factors.FACTOR_COLUMNS)
@@ -182,9 +183,10 @@ def factor_panel_incremental(
 
     p = pipeline(spark, folder, "factor_panel_incremental")
     month = factors.factor_panel_range(p.clean, start, end)
-    p.store.overwrite_partitions("factor_table", with_month(month.select(*FACTOR_OUTPUT)), [MONTH])
+    table = VersionedTable(p.store, "factor_table")
+    table.replace(with_month(month.select(*FACTOR_OUTPUT)), MONTH)
     p.release()
-    stored = p.store.read("factor_table")
+    stored = table.read()
     return stored.where(F.col("trade_date").between(F.lit(start), F.lit(end))).select(*FACTOR_OUTPUT)
 
 

@@ -37,6 +37,10 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def names(self, path: str) -> list[str]:
+        """Names of what lies directly in a folder; none if it does not exist."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))] if self.exists(path) else []
+
     def rename(self, src: str, dst: str) -> bool:
         parent = self._Path(dst).getParent()
         if parent is not None and not self._fs.exists(parent):
@@ -64,6 +68,10 @@ class StageStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def children(self, name: str) -> list[str]:
+        """Names of what lies directly in the folder `name`."""
+        return self._fs.names(self.path(name))
+
     def complete(self, name: str) -> bool:
         return self._fs.exists(f"{self.path(name)}/_SUCCESS")
 
@@ -75,7 +83,7 @@ class StageStore:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `df` as stage `name`, replacing nothing: the table must not exist yet."""
         final = self.path(name)
-        attempt = f"{self.root}/_attempt-{name}-{uuid.uuid4().hex[:12]}"
+        attempt = f"{self.root}/_attempt-{name.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -133,20 +141,3 @@ class StageStore:
         if not self._fs.rename(attempt, final):
             raise RuntimeError(f"could not commit stage table {final}")
         return final
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace, in the partitioned table `name`, exactly the partitions present in `df`.
-
-        `df` may read the table itself: it is committed to a scratch folder
-        first, and the partition overwrite then reads that copy.
-        """
-        staged = self.scratch(name)
-        df.write.mode("errorifexists").parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
-        self.remove_own(staged)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorflow.operators.grouping import keep_latest
+from factorflow.operators.merge import upsert
 from factorflow.sources.store import StageStore
+from factorflow.sources.versions import VersionedTable
 
 STATUS_COLUMNS = ("run_id", "feed", "requests", "ok", "empty", "error", "unfinished", "rows")
 
@@ -45,9 +46,7 @@ def run_fetch_status_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.withColumn("_epoch", F.lit(batch_id).cast("bigint"))
-        if store.complete(table):
-            fresh = store.read(table).unionByName(fresh)
-        store.replace(table, keep_latest(fresh, ["run_id", "feed"], ["_epoch"]))
+        upsert(VersionedTable(store, table), fresh, ["run_id", "feed"], ["_epoch"], None)
 
     stream = (
         spark.readStream.schema(schema)

@@ -1,75 +1,37 @@
-"""Keeping the bar and valuation tables current from a stream of landed rows.
+"""Keeping stored tables current from a stream of landed rows.
 
-Landed rows are read as a file stream; each micro-batch is cleaned under the
-batch-load rules and merged into the stored table with `upsert`, which keeps
-the latest delivery per key and rewrites only the months the batch touches.
-The stream's checkpoint records which files were merged; because a merge is
-idempotent, a micro-batch replayed after a failure changes nothing, so a
-restart neither loses nor doubles rows. Keys are never dropped for age: late
-deliveries weeks after their trade date still replace older rows.
+Landed rows are read as a file stream, and each micro-batch is merged into the stored
+table (see `operators.merge`). The stream's checkpoint records which files were merged.
+A micro-batch that is replayed after a failure changes nothing, so a restart neither
+loses nor doubles rows. Keys are never dropped for age: deliveries weeks after their
+trade date still replace older rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from factorflow.operators import ingest
-from factorflow.operators.merge import upsert, with_month
-from factorflow.sources.store import StageStore
-
-KEY = ("ts_code", "trade_date")
-
-
-def bar_batch(universe: DataFrame, start: dt.date, end: dt.date) -> Callable[[DataFrame], DataFrame]:
-    """Bar-load rules for one micro-batch: codes, dates, whole bad extracts out, universe, window."""
-
-    def prepare(rows: DataFrame) -> DataFrame:
-        return with_month(ingest.ingest_daily_bars(rows, universe, start, end, keep_delivery=True))
-
-    return prepare
-
-
-def valuation_batch(universe: DataFrame, start: dt.date, end: dt.date) -> Callable[[DataFrame], DataFrame]:
-    """Valuation-load rules for one micro-batch."""
-
-    def prepare(rows: DataFrame) -> DataFrame:
-        return with_month(ingest.ingest_valuation(rows, universe, start, end, keep_delivery=True))
-
-    return prepare
-
 
 def run_upsert_stream(
     spark: SparkSession,
     landing: str,
     schema: StructType,
-    store: StageStore,
-    table: str,
-    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], None],
     checkpoint: str,
-    precedence: tuple[str, ...],
     files_per_batch: int = 1,
 ) -> None:
-    """Merge every file landed under `landing` into the stored `table`, then stop.
+    """Pass every file landed under `landing` to `merge`, then stop.
 
-    Runs with an available-now trigger: everything landed so far is processed
-    in micro-batches of `files_per_batch` files, oldest first, and the query
-    ends. `precedence` orders the deliveries of one key (see `upsert`). Rerunning with the same checkpoint processes only newer files.
+    Runs with an available-now trigger: everything landed so far is processed in
+    micro-batches of `files_per_batch` files, and the query ends. Rerunning with the
+    same checkpoint processes only newer files.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, table, prepare(batch), KEY, precedence)
-
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

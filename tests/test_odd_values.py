@@ -6,6 +6,7 @@ from factorflow.operators.merge import upsert
 from factorflow.operators.performance import period_returns
 from factorflow.sources.csv_tables import CSV_WRITE_OPTIONS, read_typed_csv
 from factorflow.sources.store import StageStore
+from factorflow.sources.versions import VersionedTable
 
 
 def test_csv_keeps_spaces_and_clock_change_times(spark):
@@ -31,5 +32,5 @@ def test_merging_after_an_empty_first_batch(spark):
     store = StageStore.fresh(spark, "empty-first")
     batch = spark.createDataFrame([("a", 1, 5, "2024-01")], "code string, day int, sent int, month string")
     for part in (batch.limit(0), batch, batch):
-        upsert(store, "bars", part, ["code", "day"], ["sent"], "month")
-    assert store.read("bars").count() == 1
+        upsert(VersionedTable(store, "bars"), part, ["code", "day"], ["sent"], "month")
+    assert VersionedTable(store, "bars").read().count() == 1

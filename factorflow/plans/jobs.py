@@ -9,6 +9,7 @@ table back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ from factorflow.operators import (
 )
 from factorflow.plans.pipeline import BAR_OUTPUT, VALUATION_OUTPUT, Pipeline
 from factorflow.settings import Settings
-from factorflow.sources import csv_tables
+from factorflow.sources import csv_tables, vendor_files
 from factorflow.sources.landed import LandedTables
 from factorflow.sources.store import StageStore
 from factorflow.sources.versions import VersionedTable
 
+log = logging.getLogger(__name__)
+
 PANEL_OUTPUT = list(cleaning.PANEL_COLUMNS)
 FACTOR_OUTPUT = list(factors.FACTOR_COLUMNS)
 DAILY_OUTPUT = ["trade_date", "nav", "benchmark_close", "norm_strategy", "norm_benchmark", "excess"]
@@ -68,6 +71,24 @@ def ingest_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return _report(p, "bars", p.bars).select(*BAR_OUTPUT)
 
 
+def load_vendor_files(spark: SparkSession, folder: str, vendor_folder: str) -> DataFrame:
+    """The bar table from a folder of per-symbol vendor files.
+
+    Files that cannot be loaded are written to the table `rejected_files` beside it and
+    reported as a warning; the others load.
+    """
+    p = pipeline(spark, folder, "load_vendor_files")
+    rows, rejected = vendor_files.scan_vendor_files(spark, vendor_folder)
+    rejected = p.store.stage("rejected_files", lambda: rejected)
+    count = rejected.count()
+    if count:
+        some = ", ".join(f"{r['file']} ({r['reason']})" for r in rejected.orderBy("file").limit(5).collect())
+        log.warning("%d vendor files were left out, listed in %s: %s", count, p.store.path("rejected_files"), some)
+    rows = p.store.stage("vendor_rows", lambda: rows)
+    bars = ingest.ingest_daily_bars(rows, p.universe, p.settings.start, p.settings.end)
+    return _report(p, "bars", bars)
+
+
 def ingest_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """The valuation table: one ratio row per member and date in the window, latest delivery."""
     p = pipeline(spark, folder, "ingest_valuation")

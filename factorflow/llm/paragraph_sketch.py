@@ -24,6 +24,8 @@ ROWS, PER_ROW = 3, 8
 CHECK_BITS = 16
 #: Rows of cells peeled in turn before a larger table is tried.
 PEELING_STEPS = 9
+#: Tables that are tried for a pair.
+TURNS = 8
 #: Cells that count the digests recovered, of the first text and of the second.
 FOUND_A, FOUND_B = -1, -2
 #: Documents of one run of neighbours, and runs at most.
@@ -32,9 +34,9 @@ RUN_DOCUMENTS, RUNS = 500, 2048
 
 def digests(text: Column) -> Column:
     """Checked digests of a text's distinct paragraphs; a paragraph ends with its line or with a full stop and a space."""
-    parts = F.array_distinct(F.array_remove(F.split(F.replace(text, F.lit(". "), F.lit(".\n")), "\n"), ""))
+    parts = F.array_remove(F.split(F.replace(text, F.lit(". "), F.lit(".\n")), "\n"), "")
     high = lambda part: F.xxhash64(part).bitwiseAND(-(1 << CHECK_BITS))
-    return F.transform(F.transform(parts, high), lambda h: h.bitwiseOR(_check(h)))
+    return F.transform(F.array_distinct(F.transform(parts, high)), lambda h: h.bitwiseOR(_check(h)))
 
 
 def _check(high: Column) -> Column:
@@ -118,15 +120,17 @@ def _peeled(pairs: DataFrame, turn: int) -> DataFrame:
 
 
 def _differences(pairs: DataFrame, store: StageStore) -> DataFrame:
-    """(pair, only_a, only_b) of every pair whose lists differ, with a larger table for those where one fails."""
-    done, left, turn = [], pairs, 0
-    while True:
+    """(pair, only_a, only_b) of every pair whose lists differ, with a larger table where one fails; after `TURNS` tables, by comparing the lists."""
+    done, left = [], pairs
+    for turn in range(TURNS):
         tried = store.write(f"peeled-{turn}", _peeled(left, turn))
         done.append(tried.where("whole").drop("whole"))
         failed = tried.where("NOT whole").select("pair")
         if failed.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        left, turn = pairs.join(failed, "pair", "left_semi"), turn + 1
+        left = pairs.join(failed, "pair", "left_semi")
+    missing = lambda a, b: F.size(F.array_except(a, b)).cast("long")
+    return reduce(DataFrame.unionByName, [*done, left.select("pair", missing("a", "b").alias("only_a"), missing("b", "a").alias("only_b"))])
 
 
 def _shared(only_a: Column, only_b: Column, size_a: Column) -> Column:

@@ -23,7 +23,7 @@ from factorflow.llm.text_batches import slices
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+@-]+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -44,8 +44,8 @@ _WORD = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + ")"
 _DIGIT, _GAP = rf"(?:{_WORD}|[0-9])", r"[\x20,-]{1,2}"
 #: Runs of any length with a spelled digit, as part of an address or number may have just one, and long runs of single figures.
 SPELLED = re.compile(rf"\b(?=[a-zéü0-9])(?:[0-9]{_GAP})*{_WORD}(?:{_GAP}{_DIGIT})*\b|\b[0-9](?:{_GAP}[0-9]){{5,}}\b", re.I)
-AT = re.compile(r"\s*[\[({<]\s*(?:at|@|ät|arroba|arobase)\s*[\])}>]\s*|\s+(?:at|arroba|arobase)\s+(?=[A-Za-z0-9-]+(?:\s*[\[({<]?\s*\b(?:dot|punkt|punto|point)\b|\.[A-Za-z]))", re.I)
-DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.|punkt|punto|point)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+(?:dot|punkt|punto|point)\s+(?=[A-Za-z0-9])", re.I)
+AT = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(?:at|@|ät|arroba|arobase)\s*[\])}>]\s*|(?<!\s)\s+(?:at|arroba|arobase)\s+(?=[A-Za-z0-9-]+(?:\s*[\[({<]?\s*\b(?:dot|punkt|punto|point)\b|\.[A-Za-z]))", re.I)
+DOT = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(?:dot|\.|punkt|punto|point)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+(?:dot|punkt|punto|point)\s+(?=[A-Za-z0-9])", re.I)
 #: A text without any of these has no disguise: brackets around a sign, or its name between white space.
 SIGN_NAME = re.compile(r"[\[({<]\s*(?:at|@|ät|arroba|arobase|dot|\.|punkt|punto|point)\s*[\])}>]|\s(?:dot|punkt|punto|point|arroba|arobase)\s|\sat\s+[a-z0-9-]+\.[a-z]", re.I)
 
@@ -97,6 +97,17 @@ def _luhn(number: str) -> bool:
     return sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(number))) % 10 == 0
 
 
+def _addresses(text: str, at: int, end: int) -> Iterator[tuple[int, int]]:
+    """E-mail addresses in a run of their characters. What fails at one place fails up to its "@"."""
+    while at < end:
+        match = EMAIL.match(text, at, end)
+        if match:
+            yield match.span()
+            at = match.end()
+        else:
+            at = text.find("@", at, end) + 1 or end
+
+
 def plain(text: str) -> list[Span]:
     """Identifiers as they stand: per kind the leftmost matches that do not overlap; those that fail its test are dropped."""
     found: list[Span] = []
@@ -106,7 +117,7 @@ def plain(text: str) -> list[Span]:
         while start and LOCAL_PART.match(text[start - 1]):
             start -= 1
         end = LOCAL_PART.match(text, at).end()
-        found += [(m.start(), m.end(), "email") for m in EMAIL.finditer(text, start, end)]
+        found += [(*span, "email") for span in _addresses(text, start, end)]
         at = text.find("@", end)
     if DIGIT.search(text):
         found += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split("."))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 
 Span = tuple[int, int, str]  # start, end (exclusive), kind; in code points
@@ -34,14 +35,21 @@ def apart(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
 
 def beyond(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """Those of `found` with a character that no span of `taken` and no earlier one of `found` covers."""
-    held = [(s, e) for s, e, _ in taken]
+    starts: list[int] = []  # stretches covered so far: apart from each other, in order
+    ends: list[int] = []
+
+    def cover(start: int, end: int) -> None:
+        first, last = bisect_left(ends, start), bisect_right(starts, end)
+        if first < last:
+            start, end = min(start, starts[first]), max(end, ends[last - 1])
+        starts[first:last], ends[first:last] = [start], [end]
+
+    for start, end, _ in taken:
+        cover(start, end)
     out = []
     for start, end, kind in found:
-        at = start
-        for s, e in sorted(held):
-            if s <= at:
-                at = max(at, e)
-        if at < end:
-            held.append((start, end))
+        k = bisect_right(starts, start) - 1
+        if start < end and (k < 0 or ends[k] < end):
+            cover(start, end)
             out.append((start, end, kind))
     return out

@@ -20,9 +20,11 @@ from factorflow.llm import (
     quality_rules,
     secret_scan,
     source_mixing,
+    spans,
     token_prefixes,
 )
 from factorflow.llm.tokenizers_cache import byte_level_ids, load
+from factorflow.sources.store import StageStore
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -122,6 +124,44 @@ def test_a_partly_plain_address_is_found_whole(spark):
         assert (found[k]["n_email"], found[k]["n_disguised"]) == (1, int(k < 3))
 
 
+def test_personal_data_equals_plain_patterns():
+    draw = np.random.default_rng(8)
+    pieces = ["a@b.c", "x_y@z-1.de", "_d@e.f", "@", ".", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "+49 (30) 123-4567", "7", " ", "aa", "-", "@b.c", "12345678901234567890", "é"]
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(3000):
+        text = "".join(draw.choice(pieces, draw.integers(1, 12)))
+        found = personal_data.plain(text)
+        assert [s[:2] for s in found if s[2] == "email"] == [m.span() for m in email.finditer(text)]
+        assert [s[:2] for s in found if s[2] == "ip"] == [m.span() for m in ip.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
+
+
+@pytest.mark.parametrize("text", ["1" * 10_000, "a" * 10_000 + "@", " " * 10_000 + "(at)", "a@b.c " * 2_000, "jane (at) example (dot) com " * 1_000])
+def test_long_runs_take_time_in_proportion(text):
+    import time
+
+    def seconds(t):
+        start = time.perf_counter()
+        spans.beyond(personal_data.disguised(t), personal_data.plain(t))
+        return time.perf_counter() - start
+
+    seconds(text)
+    assert min(seconds(text * 8) for _ in range(2)) < 24 * max(min(seconds(text) for _ in range(3)), 0.002)
+
+
+def test_spans_beyond_others_match_a_plain_count():
+    draw = np.random.default_rng(9)
+    span = lambda: (int(a := draw.integers(0, 30)), int(a + draw.integers(0, 8)), "x")
+    for _ in range(2000):
+        found, taken = ([span() for _ in range(draw.integers(0, 8))] for _ in range(2))
+        covered, want = {k for a, b, _ in taken for k in range(a, b)}, []
+        for a, b, kind in found:
+            if set(range(a, b)) - covered:
+                covered |= set(range(a, b))
+                want.append((a, b, kind))
+        assert spans.beyond(found, taken) == want
+
+
 @pytest.mark.xfail(reason="prose with both words reads like a disguised address")
 def test_prose_about_a_dot_is_no_address():
     assert personal_data.disguised("we met at the dot of noon, at one") == []
@@ -142,6 +182,12 @@ def test_sketches_tell_common_paragraphs(spark):
     assert got[5]["fingerprint"] == got[6]["fingerprint"]
 
 
+def test_sketches_that_always_fail_end_in_a_plain_comparison(spark):
+    lists = [(1, [5, 5, 7], [7]), (2, [1, 2], [2, 3, 4])]  # 5 twice: no table ever recovers it
+    found = paragraph_sketch._differences(spark.createDataFrame(lists, "pair long, a array<long>, b array<long>"), StageStore.fresh(spark, "failing"))
+    assert sorted(map(tuple, found.select("pair", "only_a", "only_b").collect())) == [(1, 1, 0), (2, 1, 2)]
+
+
 def test_the_mix_meets_its_targets(docs):
     mixed = source_mixing.mix_sources(docs).select("*", "row.source")
     for r in mixed.groupBy("source").agg(F.sum(F.expr("whole * words + part")).alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size")).collect():

@@ -125,8 +125,9 @@ def judge(docs: DataFrame, ratios: list[int], least_score: int = LEAST_SCORE, te
 def kept_documents(docs: DataFrame, ratios: list[int], least_score: int = LEAST_SCORE, text_column: str = "text") -> DataFrame:
     """The documents that `judge` keeps, with their own columns.
 
-    Verdicts are stored first: a filter on them would otherwise be pushed below
-    their own computation, which then runs many times over.
+    Each row gets a number along with its verdict, which the filter also reads: Spark
+    then filters on verdicts that are worked out, where it would otherwise push the
+    filter below their computation, which then runs many times over.
     """
-    judged = judge(docs, ratios, least_score, text_column).select("row", "kept")
-    return StageStore.fresh(docs.sparkSession, "quality-rules").write("judged", judged).where("kept").select("row.*")
+    judged = judge(docs, ratios, least_score, text_column).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.where("kept AND number >= 0").select("row.*")

@@ -15,17 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorflow.operators import (
+    attribution,
     cleaning,
     costs,
+    coverage,
     factor_weights,
     factors,
     industry,
     ingest,
+    luck,
     performance,
     portfolio,
     research,
     revisions,
     survivorship,
+    walk_forward,
 )
 from factorflow.plans.pipeline import BAR_OUTPUT, VALUATION_OUTPUT, Pipeline
 from factorflow.settings import Settings
@@ -335,6 +339,16 @@ def performance_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _report(p, "summary", p.summary.select(*SUMMARY_OUTPUT))
 
 
+def _sweep_holdings(p: Pipeline, sizes: tuple[int, ...], spacings: tuple[int, ...]) -> DataFrame:
+    """Target weights of every portfolio size and rebalance spacing, keyed by (top_n, every_days)."""
+    grids = p._stage("sweep_dates", lambda: portfolio.rebalance_dates(p.factors, list(spacings)))
+    scores = p._stage("sweep_scores", lambda: portfolio.rebalance_scores(p.factors, grids.select("trade_date").distinct()))
+    return p._stage(
+        "sweep_holdings",
+        lambda: portfolio.build_portfolio_sizes(scores.join(grids, "trade_date"), sizes, ["every_days"]),
+    )
+
+
 def portfolio_param_sweep(
     spark: SparkSession,
     folder: str,
@@ -350,12 +364,7 @@ def portfolio_param_sweep(
     keys = ("top_n", "every_days")
     p = pipeline(spark, folder, "portfolio_param_sweep")
     stage = p._stage
-    grids = stage("sweep_dates", lambda: portfolio.rebalance_dates(p.factors, list(spacings)))
-    scores = stage("sweep_scores", lambda: portfolio.rebalance_scores(p.factors, grids.select("trade_date").distinct()))
-    holdings = stage(
-        "sweep_holdings",
-        lambda: portfolio.build_portfolio_sizes(scores.join(grids, "trade_date"), sizes, ["every_days"]),
-    )
+    holdings = _sweep_holdings(p, sizes, spacings)
     pairs = F.array(*[F.struct(F.lit(n).alias("top_n"), F.lit(d).alias("every_days")) for n in sizes for d in spacings])
     index = p.index_bars.withColumn("_pair", F.explode(pairs)).select("_pair.*", *p.index_bars.columns)
     bars = stage("sweep_held_bars", lambda: performance.held_bars(p.clean, holdings, keys))
@@ -387,6 +396,30 @@ def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     return _report(p, "risk_report", costs.risk_report(daily))
 
 
+def walk_forward_backtest(
+    spark: SparkSession,
+    folder: str,
+    sizes: tuple[int, ...] = (3, 5, 10),
+    spacings: tuple[int, ...] = (1, 3, 7),
+) -> DataFrame:
+    """Daily value after costs when size and spacing are chosen each month from earlier results.
+
+    Raises ValueError if no rebalance date has a factor row.
+    """
+    p = pipeline(spark, folder, "walk_forward_backtest")
+    stage, cash = p.store.stage, p.settings.initial_cash
+    holdings = _sweep_holdings(p, sizes, spacings)
+    if holdings.isEmpty():
+        raise ValueError("no rebalance date has a factor row: check the date window, the universe and the landed tables")
+    curves = stage("curves", lambda: costs.value_after_costs(p.clean, holdings, p.index_bars, cash, keys=walk_forward.PAIR))
+    in_force = stage("pairs_in_force", lambda: walk_forward.pairs_in_force(curves, holdings))
+    targets = stage("walk_forward_targets", lambda: walk_forward.walk_forward_targets(holdings, in_force))
+    daily = costs.value_after_costs(p.clean, targets, p.index_bars, cash).withColumn("month", F.trunc("trade_date", "month"))
+    return _report(p, "walk_forward", daily.join(F.broadcast(in_force), "month").select(
+        "trade_date", *walk_forward.PAIR, "nav", "cost", "benchmark_close"
+    ))
+
+
 # ---- what the selection rests on ----------------------------------------------
 def survivorship_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Returns of picks from the latest index members and from the members at the time."""
@@ -413,6 +446,26 @@ def learn_factor_weights(spark: SparkSession, folder: str) -> DataFrame:
     return _report(p, "factor_weights", factor_weights.learn_factor_weights(p.scores, p.clean, p.settings.top_n))
 
 
+def industry_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Excess return over the market split into the choice of industries and of stocks within them."""
+    p = pipeline(spark, folder, "industry_attribution")
+    return _report(p, "attribution", attribution.industry_attribution(p.scores, p.holdings, p.clean, p.landed.stock_industry))
+
+
+def random_picks_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of the picks against that of randomly picked stocks, through each rebalance date."""
+    p = pipeline(spark, folder, "random_picks_test")
+    candidates = p.store.stage("candidate_growth", lambda: luck.candidate_growth(p.scores, p.clean))
+    return _report(p, "random_picks", luck.compare_with_luck(candidates, p.settings.top_n))
+
+
+def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of trading days on which an index member has no bar, with the cause."""
+    p = pipeline(spark, folder, "missing_bars")
+    s, landed = p.settings, p.landed
+    return _report(p, "missing_bars", coverage.missing_bars(p.bars, p.universe, p.index_bars, landed.fetch_log, landed.stock_daily, s.start, s.end))
+
+
 def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Bars that the vendor changed between deliveries."""
     p = pipeline(spark, folder, "bar_revisions")

@@ -9,7 +9,7 @@ whole web, the more the fewer pages it has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,25 +44,25 @@ def _trigrams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 
 
 def _count(languages: list[str]):
+    places = {lang: k for k, lang in enumerate(languages)}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
-            counts = np.zeros((len(languages), CELLS), np.int64)
+            own = np.array([places[x] for x in batch.column("lang").to_pylist()], np.int64)
             for first, last, cells, bounds in _trigrams(batch.column("text")):
-                np.add.at(counts, (np.repeat(own[first:last], np.diff(bounds)), cells), 1)
-            lang, cell = np.nonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(cell), pa.array(counts[lang, cell])], ["lang", "cell", "n"])
+                found, n = np.unique(np.repeat(own[first:last], np.diff(bounds)) * CELLS + cells, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found // CELLS), pa.array(found % CELLS), pa.array(n)], ["lang", "cell", "n"])
 
     return run
 
 
-def learn_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", most: int = 200) -> tuple[list[str], np.ndarray]:
-    """The languages of the documents, at most the `most` commonest, and the log-likelihood of each trigram cell in each."""
+def learn_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> tuple[list[str], np.ndarray]:
+    """Every language of the documents, and the log-likelihood of each trigram cell in each."""
     known = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    languages = sorted(r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect())
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     counts = np.ones((len(languages), CELLS))
-    rows = known.where(F.col("lang").isin(languages)).mapInArrow(_count(languages), "lang long, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()  # at most `most` times CELLS rows
+    rows = known.mapInArrow(_count(languages), "lang long, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    table = rows.toArrow()  # at most CELLS rows for each language
     counts[table["lang"].to_numpy(), table["cell"].to_numpy()] += table["n"].to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)) if languages else counts
 
@@ -90,12 +90,17 @@ def _normalised(logs: Column) -> Column:
     return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
 
 
+def _each(n: int, value: Callable[[Column], Column]) -> Column:
+    """An array of `value` for each place of a language."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), value)
+
+
 def _smoothed(pages: DataFrame, key: str, n: int, parent: str) -> DataFrame:
     """Per value of `key`: the shares of languages among its pages, `SMOOTHING` pages like its parent's added."""
-    sums = [F.sum(F.get("belief", F.lit(k))).alias(f"s{k}") for k in range(n)]
-    counted = pages.groupBy(key).agg(*sums, F.count("*").alias("pages"), F.any_value(parent).alias("parent"))
-    shares = [(F.col(f"s{k}") + SMOOTHING * F.get("parent", F.lit(k))) / (F.col("pages") + SMOOTHING) for k in range(n)]
-    return counted.select(F.col(key).alias(f"{key}_key"), F.array(*shares).alias(f"{key}_prior"))
+    sums = F.array(*[F.sum(F.get("belief", F.lit(k))) for k in range(n)]).alias("sums")
+    counted = pages.groupBy(key).agg(sums, F.count("*").alias("pages"), F.any_value(parent).alias("parent"))
+    shares = F.zip_with("sums", "parent", lambda own, above: (own + SMOOTHING * above) / (F.col("pages") + SMOOTHING))
+    return counted.select(F.col(key).alias(f"{key}_key"), shares.alias(f"{key}_prior"))
 
 
 def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -117,8 +122,8 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
         F.col(id_column).alias("id"), host.alias("host"), F.substring_index(host, ".", -2).alias("site"), F.substring_index(host, ".", -1).alias("suffix"),
         F.when(F.array_contains(names, declared), declared).alias("declared"), _likelihoods(model)(visible_text(html)).alias("text"),
     )
-    right = lambda k: F.when(F.col("declared") == languages[k], DECLARED_RIGHT).when(F.col("declared").isNotNull(), (1 - DECLARED_RIGHT) / max(n - 1, 1)).otherwise(1.0)
-    page = F.array(*(F.get("text", F.lit(k)) + F.log(right(k)) for k in range(n)))
+    right = lambda lang: F.when(F.col("declared") == lang, DECLARED_RIGHT).when(F.col("declared").isNotNull(), (1 - DECLARED_RIGHT) / max(n - 1, 1)).otherwise(1.0)
+    page = F.zip_with("text", names, lambda likelihood, lang: likelihood + F.log(right(lang)))
     seen = store.write("pages", read.withColumn("page", page).withColumn("belief", _normalised(F.col("page"))))
 
     web = seen.select(*(F.sum(F.get("belief", F.lit(k))) for k in range(n)), F.count("*")).first()
@@ -130,7 +135,7 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
     suffixes = store.write("suffixes", _smoothed(whole, "suffix", n, "web"))
     joined = whole.join(broadcast_up_to(hosts, BROADCAST_ROWS), F.col("host") == F.col("host_key")).join(broadcast_up_to(suffixes, BROADCAST_ROWS), F.col("suffix") == F.col("suffix_key"))
     # the suffix counts by how much it shifts the web's shares: its likelihood under each language
-    fused = F.array(*(F.get("page", F.lit(k)) + F.log(F.get("host_prior", F.lit(k))) + F.log(F.get("suffix_prior", F.lit(k)) / overall[k]) for k in range(n)))
+    fused = _each(n, lambda k: F.get("page", k) + F.log(F.get("host_prior", k)) + F.log(F.get("suffix_prior", k) / F.get("web", k)))
     final = joined.withColumn("found", _normalised(fused))
     best = lambda a: F.get(names, (F.array_position(a, F.array_max(a)) - 1).cast("int"))
     return final.select(F.col("id").alias(id_column), best(F.col("found")).alias("lang"), F.round(F.array_max("found"), 6).alias("probability"), best(F.col("text")).alias("text_lang"), "declared")

@@ -24,14 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorflow.llm.text_batches import slices
-from factorflow.llm.tokenizers_cache import WordMemory, byte_characters, load
+from factorflow.llm.tokenizers_cache import WordMemory, byte_characters
 
 #: Where the tokenizer cuts text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: A character with all that may compose with it: marks, and the later letters of Korean syllables.
+COMPOSED = r"(?s).[\p{M}\u1160-\u11FF]*"
 #: Text whose new words are worked out together.
 LEARNED_BYTES = 8_000_000
 
 
+def _lower(text: str) -> str:
+    """Lower case letter by letter, so that no letter's form depends on its neighbours."""
+    return text.lower() if text.isascii() else "".join(map(str.lower, text))
+
+
 class PrefixCounter:
     """Counts for the words of one tokenizer file, whose vocabulary marks the end of a word."""
 
@@ -52,6 +59,8 @@ class PrefixCounter:
         self.tails = {t[k:] for t in self.inside | self.ending.keys() for k in range(len(t))}
         self.of_byte = {b: c for c, b in byte_characters().items()}
         self.cut = regex.compile(WORDS)
+        self.composed = regex.compile(COMPOSED)
+        self.marked = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.follows = WordMemory(lambda pair: self._may_follow(*pair))
         self.before: tuple[str, list[str], list[int], list[int]] = "", [""], [0], []
         self.steps = WordMemory(self._steps)
@@ -113,17 +122,57 @@ class PrefixCounter:
         if piece.isascii() and piece.isalpha():
             counts = self.words[piece.lower()]
             return array("h", map(sub, counts, [0, *counts])).tobytes()
-        lower = piece.lower() if piece.isascii() else "".join(map(str.lower, piece))
-        if len(lower) != len(piece) or not unicodedata.is_normalized("NFC", piece) or any(s in piece for s in self.special):
-            counts = [len(load(self.path).encode(piece[:k], add_special_tokens=False).ids) for k in range(1, len(piece) + 1)]
-            return np.diff(counts, prepend=0).astype(np.int16).tobytes()
+        counts, start, total = [], 0, 0
+        for special in self.marked.finditer(piece):  # one token once it is whole, plain text until then
+            own = [0, *self._plain(piece[start : special.end() - 1])]
+            counts += [total + n for n in own[1:]]
+            total += own[special.start() - start] + 1
+            counts.append(total)
+            start = special.end()
+        rest = self._plain(piece[start:])
+        counts = [*counts, *(total + n for n in rest)] if start else rest
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
+
+    def _plain(self, piece: str) -> list[int]:
+        """Tokens of each prefix of text without special strings."""
+        lower = _lower(piece)
+        if len(lower) == len(piece) and unicodedata.is_normalized("NFC", piece):
+            return self._normal(lower)
+        return self._composing(piece)
+
+    def _normal(self, lower: str) -> list[int]:
+        """Tokens of each prefix of lower-case, composed text."""
         counts: list[int] = []
         for match in self.cut.finditer(lower):
             before = counts[-1] if counts else 0
             counts += [before] * (match.start() - len(counts))
             counts += [before + n for n in self.words[match[0]]]
-        counts += [counts[-1] if counts else 0] * (len(piece) - len(counts))
-        return array("h", map(sub, counts, [0, *counts])).tobytes()
+        return counts + [counts[-1] if counts else 0] * (len(lower) - len(counts))
+
+    def _composing(self, piece: str) -> list[int]:
+        """Tokens of each prefix of text whose characters compose, or change in number when lower-cased.
+
+        Prefixes that end between composed characters are prefixes of the normal form.
+        One that ends inside a character differs from it there, so its last word is
+        counted anew, from a border that what follows cannot move.
+        """
+        groups = self.composed.findall(piece)
+        forms = [_lower(unicodedata.normalize("NFC", g)) for g in groups]
+        whole = "".join(forms)
+        normal = [0, *self._normal(whole)]
+        # after a quote the border depends on the letters that follow: they may be a contraction
+        borders = [0, *(m.start() for m in self.cut.finditer(whole) if whole[m.start() - 1 : m.start()] not in ("", "'")), len(whole)]
+        counts, at, border = [], 0, 0
+        for group, form in zip(groups, forms):
+            while border + 1 < len(borders) and borders[border + 1] < at:
+                border += 1
+            for k in range(1, len(group)):
+                first = borders[border]
+                changed = whole[first:at] + _lower(unicodedata.normalize("NFC", group[:k]))
+                counts.append(normal[first] + self._normal(changed)[-1])
+            at += len(form)
+            counts.append(normal[at])
+        return counts
 
     def _word(self, word: str) -> list[int]:
         """Tokens of each prefix of a lower-case word."""

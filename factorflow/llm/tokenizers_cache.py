@@ -9,8 +9,9 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words that a process remembers at most; then it starts afresh.
+#: Words that a process remembers at most, and their characters; then it starts afresh.
 REMEMBERED = 400_000
+REMEMBERED_CHARACTERS = 4_000_000
 
 #: How the byte-level tokenizers cut text before merging bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,10 +34,13 @@ class WordMemory(dict):
     def __init__(self, encode: Callable):
         super().__init__()
         self.encode = encode
+        self.characters = 0
 
     def __missing__(self, word):
-        if len(self) >= REMEMBERED:
+        self.characters += len(word)
+        if len(self) >= REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self.clear()
+            self.characters = len(word)
         value = self[word] = self.encode(word)
         return value
 

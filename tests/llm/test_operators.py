@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -264,6 +265,25 @@ def test_prefix_counts_match_encoding_each_prefix():
         assert list(counter.counts(text)) == [len(tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+@pytest.mark.parametrize("text", [
+    "cafe\u0301s,e\u0301'r\u0301e'rE\u0301x''s\u0301", "か\u3099き\u3099くけこ。漢字か\u3099", "\u1112\u1161\u11ab\u1100\u1173\u11af한글", "İstanbul'İ'LL'l\u0301l",
+    "漢字<|endoftext|>漢字<|startoftext|><|endoftext|", "\u0301\u0301a\u0327\u0301<|endoftext|>\u0301b", "न\u093cक\u093c ক\u09c7\u09be", "don'\u0301t I'v\u0323e\u0301 x\n\u0301y",
+])
+def test_prefix_counts_of_composing_text_and_special_strings(text):
+    counter, tokenizer = token_prefixes.PrefixCounter(WORDS), load(WORDS)
+    assert list(counter.counts(text)) == [len(tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_long_text_without_spaces_takes_linear_time():
+    text = "漢字仮名" * 10_000 + "<|endoftext|>e\u0301" + "漢字、か\u3099" * 10_000
+    started = time.monotonic()
+    counts = token_prefixes.PrefixCounter(WORDS).counts(text)
+    assert counts[-1] == len(load(WORDS).encode(text, add_special_tokens=False).ids)
+    assert time.monotonic() - started < 30  # encoding every prefix would take most of an hour
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_packing_loses_no_token(docs):
     packed = packing.pack_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), BYTES, length=64, with_ids=True).toPandas().sort_values(["doc_id", "start"])
@@ -335,6 +355,17 @@ def test_language_evidence_outweighs_a_wrong_declaration(spark):
     assert {r["page_id"]: r["lang"] for r in found if r["page_id"] < 3} == {1: "de", 2: "en"}
 
 
+def test_every_language_is_learned(spark):
+    draw = np.random.default_rng(2)
+    text = lambda k: " ".join("".join(chr(97 + (k * 7 + int(c)) % 26) + chr(97 + (k // 26 + int(c)) % 26) for c in draw.integers(0, 3, 3)) for _ in range(200))
+    docs = [(f"l{k:03d}", text(k)) for k in range(201) for _ in range(1 + (k < 200))]  # the last one is the rarest
+    languages, model = language_evidence.learn_languages(spark.createDataFrame(docs, "lang string, text string"))
+    assert len(languages) == 201
+    pages = spark.createDataFrame([(k, f"http://h{k}.example.com", f"<p>{text(k)}</p>") for k in (3, 77, 200)], "page_id long, url string, html string")
+    found = language_evidence.identify_languages(pages, languages, model).collect()
+    assert {r["page_id"]: r["lang"] for r in found} == {3: "l003", 77: "l077", 200: "l200"}
+
+
 def test_words_are_read_from_sliced_arrays():
     from factorflow.llm.text_batches import words
 

@@ -1,10 +1,11 @@
 """Find credentials in texts, by pattern and by a linear-chain conditional random field.
 
 Patterns find assigned passwords and tokens, access key ids and long hexadecimal
-strings. The random field learns from those finds what a secret looks like in its
-surroundings: it tags every token of a text as the beginning, the inside or the
-outside of a secret, from its shape, the words around it and the file, and so also
-finds secrets that no pattern covers. Viterbi decodes the tokens of a text as one chain.
+strings. The random field learns from those finds, and from invented secrets of many
+forms put into sampled texts, what a secret looks like in its surroundings: it tags
+every token of a text as the beginning, the inside or the outside of a secret, from its
+shape, the words around it and the file, and so also finds secrets that no pattern
+covers. Viterbi decodes the tokens of a text as one chain.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+CAPITAL_INSIDE = re.compile(r"[a-z0-9][A-Z]")
 DIGITS = re.compile(r"[0-9]+")
 TOKEN = re.compile(r"([A-Za-z0-9+/_-]+)")
 KINDS_OF_LETTERS = [(k, re.compile(f"[{p}]")) for k, p in (("d", "0-9"), ("x", "a-f"), ("l", "g-z"), ("u", "A-Z"), ("s", "+/_-"))]
@@ -42,6 +44,22 @@ LEARNED_AT_ONCE = 64
 KEPT_SCORES = 100_000
 REPLACEMENT = "[secret]"
 
+LOWER, UPPER, FIGURES = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Forms of invented secrets: what may stand before the random part, its letters, its shortest and longest length.
+INVENTED = (
+    (("",), LOWER + FIGURES, 8, 16),
+    (("",), LOWER + UPPER + FIGURES, 8, 44),
+    (("",), UPPER + FIGURES, 12, 32),
+    (("",), LOWER + UPPER, 16, 40),
+    (("sk_live_", "pk-", "ghp_", "key-", "xoxb-"), LOWER + UPPER + FIGURES, 16, 40),
+)
+#: What introduces an invented secret, and what ends it.
+INTRODUCED = (
+    ("pwd: ", ""), ("pass=", ""), ("export DB_PASS=", ""), ("PGPASSWORD='", "'"), ("Authorization: Bearer ", ""), ("credentials: ", ""),
+    ("key ", ""), ('"client_key": "', '"'), ("https://admin:", "@host"), ("login root / ", ""), ("auth = ", ";"), ("private key: ", ""),
+    ("", ""), ("", ""), ("use ", ""), ("", "."),
+)
+
 
 def patterned(text: str) -> list[Span]:
     """Per kind the leftmost matches that do not overlap; too short ones are dropped."""
@@ -59,6 +77,18 @@ def secret_parts(text: str) -> list[tuple[int, int]]:
     return assigned + [(start, end) for start, end, kind in patterned(text) if kind != "assign"]
 
 
+def with_invented(text: str, seed: int) -> tuple[str, tuple[int, int]]:
+    """The text with an invented secret before one of its tokens, and where the secret stands."""
+    draw = np.random.default_rng(seed)
+    heads, letters, shortest, longest = INVENTED[draw.integers(len(INVENTED))]
+    secret = heads[draw.integers(len(heads))] + "".join(draw.choice(list(letters), draw.integers(shortest, longest + 1)))
+    before, after = INTRODUCED[draw.integers(len(INTRODUCED))]
+    at = places(*split(text))
+    start = at[draw.integers(len(at))][0] if at else len(text)
+    begin = start + len(before)
+    return f"{text[:start]}{before}{secret}{after} {text[start:]}", (begin, begin + len(secret))
+
+
 def split(text: str) -> tuple[list[str], list[str]]:
     """All tokens in text order, and what stands before, between and after them."""
     pieces = TOKEN.split(text)
@@ -76,7 +106,7 @@ def places(tokens: list[str], gaps: list[str]) -> list[tuple[int, int]]:
 def _shape(token: str) -> tuple[str, ...]:
     size = min(len(token) // 4, 12)
     kinds = "".join(k for k, p in KINDS_OF_LETTERS if p.search(token))
-    return "any", f"size {size}", f"kinds {kinds}", f"both {size} {kinds}", f"spread {8 * len(set(token)) // len(token)}"
+    return "any", f"size {size}", f"kinds {kinds}", f"both {size} {kinds}", f"spread {8 * len(set(token)) // len(token)}", f"capitals inside {min(len(CAPITAL_INSIDE.findall(token)), 3)} {kinds}"
 
 
 def _word_before(token: str) -> tuple[str, ...]:
@@ -202,8 +232,13 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         order, traits, tags = [], [], []
         for key, text in zip(batch.column("draw").to_pylist(), batch.column("text").to_pylist()):
+            secret = []
+            if key % 2:  # patterned secrets inside an invented one would be counted twice
+                text, invented = with_invented(text, key % (1 << 32))
+                secret = [invented]
+            secret += [s for s in secret_parts(text) if not secret or s[1] <= secret[0][0] or secret[0][1] <= s[0]]
             tokens, gaps = split(text)
-            secret, at = secret_parts(text), places(tokens, gaps)
+            at = places(tokens, gaps)
             within = [next((s for s in secret if s[0] <= start and end <= s[1]), None) for start, end in at] if secret else [None] * len(at)
             runs = [range(k, min(k + LEARNED_RUN, len(at))) for k in range(0, len(at), LEARNED_RUN)]
             # runs with secrets first, then those with digits, then any
@@ -217,7 +252,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> RandomField:
-    """Learn from at most `LEARNED_TEXTS` texts that hold a digit and as many that hold none, drawn by a hash of id and text."""
+    """Learn from at most `LEARNED_TEXTS` texts that hold a digit and as many that hold none, drawn by a hash of id and text.
+
+    Half of them get an invented secret.
+    """
     texts = docs.where(F.col(text_column).isNotNull()).select(F.xxhash64(id_column, text_column).alias("draw"), F.col(text_column).alias("text"), F.col(text_column).rlike("[0-9]").alias("digit"))
     field, rows = RandomField(), []
     for own in (texts.where("digit"), texts.where("NOT digit")):

@@ -1,6 +1,7 @@
 """Every corpus operator against a plain version on small rows that are made up for the test."""
 
 import hashlib
+import itertools
 import os
 import re
 import time
@@ -318,7 +319,7 @@ def test_secrets_are_found_and_hidden(spark):
     docs = spark.createDataFrame([*made, (60, None)], "doc_id long, text string")
     field = secret_scan.fit(docs)
     unseen = 'key "Zk3f9a8b7c6d5e4f3a2b1c0d9e8f7a6b5c4d3e2f" end'
-    assert [unseen[a:b] for a, b, _ in field.secrets('token = "' + unseen[5:])] or field.weights.any()
+    assert [unseen[a:b] for a, b, _ in field.secrets(unseen)] == [unseen[5:45]]
     hidden = {r[0]: r[1] for r in secret_scan.redact_secrets(docs, field).collect()}
     assert hidden[60] is None and all(hidden[k].startswith('some words [secret]" then +1 (555)') for k in range(60))
 
@@ -337,6 +338,33 @@ def test_short_and_letter_only_secrets_are_tagged(spark):
         assert [text[a:b] for a, b, _ in field.secrets(text)] == [hidden]
 
 
+def test_secrets_of_unseen_forms_are_tagged_and_prose_is_not(spark):
+    # prose and credentials invented for the test; no pattern covers them and the field has not seen them
+    draw = np.random.default_rng(8)
+    words = ["the", "house", "stands", "by", "a", "river", "and", "its", "garden", "since", "1998,", "Room", "12", "Wirtschaftswissenschaften", "(555)", "e-mail"]
+    prose = lambda: " ".join(draw.choice(words, 60))
+    field = secret_scan.fit(spark.createDataFrame([(k, prose()) for k in range(1500)], "doc_id long, text string"))
+    forms = ["pwd: {}", "export SMTP_PASS={}", "curl -H 'Authorization: Bearer {}'", "aws_key = {}", "postgres://app:{}@db", "run with {} today"]
+    secrets = ["hunter2x9kq", "Gr7tQz81Lm", "Zx81KqLmN0pRtUvW3yAbC", "wJalrXUtnFEMIK7MDENGbPxRfiCYzzKEY9", "m9vQ2rT7x", "sk_test_9aQZt71LmPqW0xKd2"]
+    found = 0
+    for form, secret in zip(forms, secrets):
+        for _ in range(10):
+            text = f"{prose()} {form.format(secret)} {prose()}"
+            assert not secret_scan.patterned(text)
+            found += [text[a:b] for a, b, _ in field.secrets(text)] == [secret]
+    assert found >= 54
+    assert sum(len(field.secrets(prose())) for _ in range(300)) <= 1
+
+
+def test_likeliest_tags_equal_every_sequence():
+    field, draw = secret_scan.RandomField(), np.random.default_rng(4)
+    field.steps = np.where(np.isinf(field.steps), -np.inf, draw.normal(size=(3, 3)))
+    for n in range(1, 6):
+        local = draw.normal(size=(n, 3))
+        score = lambda tags: field.first[tags[0]] + local[range(n), tags].sum() + sum(field.steps[a, b] for a, b in zip(tags, tags[1:]))
+        assert field.decode(local) == list(max(itertools.product(range(3), repeat=n), key=score))
+
+
 def test_classifier_scores_unseen_documents(spark):
     draw = np.random.default_rng(0)
     text = lambda label: " ".join(draw.choice(["sun", "moon", "star"] if label else ["BUY!!", "CHEAP!!", "NOW!!"], 40))

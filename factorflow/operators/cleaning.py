@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorflow.operators.ingest import BAR_COLUMNS, RATIO_COLUMNS
+from factorflow.operators.wide_days import medians, number_rows
 
 PANEL_COLUMNS = ("ts_code", "trade_date", *BAR_COLUMNS, *RATIO_COLUMNS, "market_cap")
 # Ratios filled with the day's median, and their open bounds.
@@ -40,18 +41,17 @@ def daily_median_fill(
 ) -> DataFrame:
     """Fill NULLs of `columns` with the median of that date's non-NULL values.
 
-    The medians are one aggregate per date (partial aggregation, then one small
-    row per date) joined back by date; the per-date table is bounded by the
-    number of days in the window, so it is broadcast. `approx_accuracy` switches
+    The medians, one small row per date, are joined back by date; their number is
+    bounded by the days in the window, so they are broadcast. `approx_accuracy` switches
     to `percentile_approx`, whose sketch has bounded memory for very wide days;
     it returns a value of the column within 1/accuracy of the middle rank.
     """
     by = [*keys, "trade_date"]
     if approx_accuracy is None:
-        stats = [F.median(c).alias(f"_fill_{c}") for c in columns]
+        fills = medians(panel, columns, by)
     else:
-        stats = [F.percentile_approx(c, 0.5, approx_accuracy).alias(f"_fill_{c}") for c in columns]
-    fills = panel.groupBy(*by).agg(*stats)
+        fills = panel.groupBy(*by).agg(*[F.percentile_approx(c, 0.5, approx_accuracy).alias(c) for c in columns])
+    fills = fills.withColumnsRenamed({c: f"_fill_{c}" for c in columns})
     out = panel.join(F.broadcast(fills), by, "left")
     for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}")))
@@ -63,23 +63,20 @@ def market_cap(close: str = "close", volume: str = "volume", turnover: str = "tu
     return F.try_divide(F.col(close) * F.col(volume), F.col(turnover)) * F.lit(100.0)
 
 
-def clean_panel(
-    bars: DataFrame,
-    valuation: DataFrame,
-    members: DataFrame | None = None,
-    keys: Sequence[str] = (),
-    approx_accuracy: int | None = None,
+def complete_bars(
+    bars: DataFrame, valuation: DataFrame, members: DataFrame | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Bars and ratios to the clean panel: join, drop, fill, bounds, market cap.
+    """Bars with their ratios, without bars that lack volume or close; with `keys`, one copy per group."""
+    joined = join_bars_valuation(bars, valuation).dropna(subset=["volume", "close"])
+    return attach_groups(joined, members, keys)
 
-    With `keys` (and `members` carrying them) the panel is built per group, so
-    medians are taken within each group's own cross-section.
+
+def fill_and_bound(rows: DataFrame, keys: Sequence[str] = (), approx_accuracy: int | None = None) -> DataFrame:
+    """Complete bars to the clean panel: fill, bounds, market cap.
+
+    The rows are read twice, for the medians and for the panel, so they should be stored.
     """
-    joined = join_bars_valuation(bars, valuation)
-    if keys:
-        joined = attach_groups(joined, members, keys)
-    kept = joined.dropna(subset=["volume", "close"])
-    filled = daily_median_fill(kept, list(RATIO_BOUNDS), keys, approx_accuracy)
+    filled = daily_median_fill(rows, list(RATIO_BOUNDS), keys, approx_accuracy)
     in_bounds = F.lit(True)
     for c, (lo, hi) in RATIO_BOUNDS.items():
         in_bounds = in_bounds & (F.col(c) > lo) & (F.col(c) < hi)
@@ -87,30 +84,23 @@ def clean_panel(
     return out.select(*keys, *PANEL_COLUMNS)
 
 
-def global_row_number(
-    panel: DataFrame, keys: Sequence[str] = (), date: str = "trade_date", symbol: str = "ts_code"
+def clean_panel(
+    bars: DataFrame,
+    valuation: DataFrame,
+    members: DataFrame | None = None,
+    keys: Sequence[str] = (),
+    approx_accuracy: int | None = None,
 ) -> DataFrame:
-    """Add `row_num`: position from 1 in (date, symbol) order, per group.
+    """Bars and ratios to the clean panel: join, drop, fill, bounds, market cap.
 
-    No single task sees the whole panel: a row's number is the count of rows on
-    earlier dates (a running sum over one small row per date) plus its rank
-    within its own date.
+    With `keys` (and `members` carrying them) the panel is built per group, so
+    medians are taken within each group's own cross-section.
     """
-    counts = panel.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys, date, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy(*keys, date).orderBy(symbol)
-    return (
-        panel.join(F.broadcast(offsets), [*keys, date])
-        .withColumn("row_num", (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_offset")
-    )
+    return fill_and_bound(complete_bars(bars, valuation, members, keys), keys, approx_accuracy)
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
     """(row_num, trade_date, ts_code): the export order, date then symbol."""
-    return global_row_number(panel.select("trade_date", "ts_code")).select(
+    return number_rows(panel.select("trade_date", "ts_code"), "trade_date", "ts_code").select(
         "row_num", "trade_date", "ts_code"
     )

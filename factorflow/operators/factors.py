@@ -7,13 +7,12 @@ one partitioning on the symbol, so the panel is shuffled once.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorflow.operators.cleaning import global_row_number
+from factorflow.operators.wide_days import number_rows
 
 FACTOR_COLUMNS = ("trade_date", "ts_code", "value", "momentum", "low_vol")
 
@@ -86,7 +85,7 @@ def panel_low_vol(
 ) -> DataFrame:
     """low_vol over `vol_rows` consecutive rows of the whole panel in (date, symbol) order.
 
-    Rows are numbered globally (see `global_row_number`) and cut into buckets of
+    Rows are numbered globally (see `number_rows`) and cut into buckets of
     `bucket_rows`; the last `vol_rows - 1` rows of each bucket are copied into
     the next one, so every frame lies inside one bucket. The window then runs
     per bucket in parallel, and the copies are dropped. The result does not
@@ -94,7 +93,7 @@ def panel_low_vol(
     """
     if bucket_rows < vol_rows - 1:
         raise ValueError("bucket_rows must be at least vol_rows - 1")
-    numbered = global_row_number(rows, keys)
+    numbered = number_rows(rows, "trade_date", "ts_code", keys)
     pos = F.col("row_num") - 1
     bucket = F.floor(pos / bucket_rows).cast("bigint")
     spill = (pos % bucket_rows) >= (bucket_rows - (vol_rows - 1))
@@ -107,30 +106,3 @@ def panel_low_vol(
         .where(F.col("_shift") == 0)
         .drop("_shift", "_bucket", "row_num")
     )
-
-
-def factor_panel_range(
-    panel: DataFrame,
-    start: dt.date,
-    end: dt.date,
-    keys: Sequence[str] = (),
-    momentum_rows: int = 10,
-    vol_rows: int = 10,
-) -> DataFrame:
-    """Factors for start <= trade_date <= end only, equal to `factor_panel` on those dates.
-
-    Reads the dates in range plus each symbol's last `warm-up` rows before
-    `start` (a per-symbol top-k, limited map-side), computes the factors, then
-    applies the date filter.
-    """
-    warmup = max(momentum_rows, vol_rows)
-    latest_first = Window.partitionBy(*keys, "ts_code").orderBy(F.col("trade_date").desc())
-    history = (
-        panel.where(F.col("trade_date") < F.lit(start))
-        .withColumn("_back", F.row_number().over(latest_first))
-        .where(F.col("_back") <= warmup)
-        .drop("_back")
-    )
-    current = panel.where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-    factors = factor_panel(history.unionByName(current), keys, momentum_rows, vol_rows)
-    return factors.where(F.col("trade_date") >= F.lit(start))

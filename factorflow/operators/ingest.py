@@ -104,17 +104,20 @@ def ingest_daily_bars(
     start: dt.date,
     end: dt.date,
     keep_delivery: bool = False,
+    bad_extracts: DataFrame | None = None,
 ) -> DataFrame:
     """One bar per (ts_code, trade_date) for universe members (None: every symbol) inside the window.
 
     Whole extracts holding an unparsable date are left out; of the remaining
     deliveries of a bar, the latest wins. With `keep_delivery` the result keeps
-    `fetched_at` and `extract_id` for later merges.
+    `fetched_at` and `extract_id` for later merges. Give `bad_extracts` as a stored
+    table where there is one: its known size then spares a shuffle of all rows.
     """
+    bad = bad_bar_extracts(stock_daily) if bad_extracts is None else bad_extracts
     rows = (
         landed_bars(stock_daily)
         .where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-        .join(bad_bar_extracts(stock_daily), "extract_id", "left_anti")
+        .join(bad, "extract_id", "left_anti")
     )
     rows = _of_members(rows, universe)
     out = keep_latest(rows, ["ts_code", "trade_date"], BAR_PRECEDENCE)

@@ -1,9 +1,8 @@
 """One job per report, each a function of (spark, folder of landed tables).
 
 Every job runs the pipeline with a fresh stage store under the session's
-`spark.checkpoint.dir`: the stages it needs are persisted while it runs, its
-report is committed there as a table, and the returned DataFrame reads that
-table back.
+`spark.checkpoint.dir`: the stages it needs and its report are committed there
+as tables, and the returned DataFrame reads the report back.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from factorflow.operators import (
     cleaning,
     costs,
     coverage,
+    factor_table,
     factor_weights,
     factors,
     industry,
@@ -30,6 +30,7 @@ from factorflow.operators import (
     revisions,
     survivorship,
     walk_forward,
+    wide_days,
 )
 from factorflow.plans.pipeline import BAR_OUTPUT, VALUATION_OUTPUT, Pipeline
 from factorflow.settings import Settings
@@ -142,13 +143,13 @@ def resume_plan(spark: SparkSession, folder: str) -> DataFrame:
 def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The clean panel: joined, completed, median-filled, bounded, with market cap."""
     p = pipeline(spark, folder, "clean_panel")
-    return _report(p, "clean_panel", p.clean.select(*PANEL_OUTPUT))
+    return _report(p, "clean_panel", p.clean).select(*PANEL_OUTPUT)
 
 
 def approx_daily_median_fill(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """The clean panel with approximate daily medians for the ratio fill."""
     p = pipeline(spark, folder, "approx_daily_median_fill")
-    panel = cleaning.clean_panel(p.bars, p.valuation, approx_accuracy=accuracy)
+    panel = cleaning.fill_and_bound(p.complete_bars, approx_accuracy=accuracy)
     return _report(p, "clean_panel_approx", panel.select(*PANEL_OUTPUT))
 
 
@@ -171,7 +172,7 @@ def export_clean_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
     p.release()
     back = csv_tables.read_typed_csv(spark, path, types)
-    return cleaning.global_row_number(back).select("row_num", *PANEL_OUTPUT)
+    return wide_days.number_rows(back, "trade_date", "ts_code").select("row_num", *PANEL_OUTPUT)
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,13 +185,13 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
 def factor_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Value, ten-row momentum and ten-row per-symbol low volatility."""
     p = pipeline(spark, folder, "factor_panel")
-    return _report(p, "factor_table", p.factors.select(*FACTOR_OUTPUT))
+    return _report(p, "factor_table", p.factors).select(*FACTOR_OUTPUT)
 
 
 def factor_panel_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """Factors with volatility over ten consecutive rows of the whole panel."""
     p = pipeline(spark, folder, "factor_panel_as_coded", Settings(vol_scope="panel"))
-    return _report(p, "factor_table", p.factors.select(*FACTOR_OUTPUT))
+    return _report(p, "factor_table", p.factors).select(*FACTOR_OUTPUT)
 
 
 def factor_panel_incremental(
@@ -199,19 +200,17 @@ def factor_panel_incremental(
     start: dt.date = dt.date(2024, 4, 1),
     end: dt.date = dt.date(2024, 4, 30),
 ) -> DataFrame:
-    """Factors of one month from the month plus ten warm-up rows per symbol, appended to the factor table.
+    """Factors of one month, appended to a factor table that holds the months before it.
 
-    The factor table is partitioned by month; the month's partition is
-    overwritten, so rerunning a month replaces it instead of doubling it.
+    The table is first filled up to the month. The month itself then loads and cleans only
+    its own bars and takes each symbol's last rows from beside the table.
     """
-    from factorflow.operators.merge import MONTH, with_month
-
-    p = pipeline(spark, folder, "factor_panel_incremental")
-    month = factors.factor_panel_range(p.clean, start, end)
-    table = VersionedTable(p.store, "factor_table")
-    table.replace(with_month(month.select(*FACTOR_OUTPUT)), MONTH)
-    p.release()
-    stored = table.read()
+    store = StageStore.fresh(spark, "factor_panel_incremental")
+    before = start - dt.timedelta(days=1)
+    for span in ({"end": before}, {"start": start, "end": end}):
+        p = pipeline(spark, folder, "factor_months", Settings().with_(**span))
+        factor_table.append_factors(store, "factor_table", p.clean, p.settings.momentum_rows, p.settings.vol_rows)
+    stored = VersionedTable(store, "factor_table").read()
     return stored.where(F.col("trade_date").between(F.lit(start), F.lit(end))).select(*FACTOR_OUTPUT)
 
 

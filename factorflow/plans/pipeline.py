@@ -117,6 +117,11 @@ class Pipeline:
         """The member codes the bars and ratios are loaded for."""
         return self.members if self.keys else self.universe
 
+    @property
+    def bad_extracts(self) -> DataFrame:
+        """Bar extracts that hold an unparsable date."""
+        return self._stage("bad_extracts", lambda: ingest.bad_bar_extracts(self.landed.stock_daily))
+
     @property
     def bars(self) -> DataFrame:
         """Daily bars of the members, latest delivery per key, with delivery columns."""
@@ -124,7 +129,7 @@ class Pipeline:
         return self._stage(
             f"bars_{'all' if self.keys else s.index_code}",
             lambda: ingest.ingest_daily_bars(
-                self.landed.stock_daily, self._codes, s.start, s.end, keep_delivery=True
+                self.landed.stock_daily, self._codes, s.start, s.end, keep_delivery=True, bad_extracts=self.bad_extracts
             ),
         )
 
@@ -163,14 +168,22 @@ class Pipeline:
 
     # ---- panel and factors --------------------------------------------------
     @property
-    def clean(self) -> DataFrame:
+    def complete_bars(self) -> DataFrame:
+        """Bars with their ratios, before missing ratios are filled."""
         return self._stage(
-            f"clean_panel_{'all' if self.keys else self.settings.index_code}",
-            lambda: cleaning.clean_panel(
+            f"complete_bars_{'all' if self.keys else self.settings.index_code}",
+            lambda: cleaning.complete_bars(
                 self.bars, self.valuation, self.members if self.keys else None, self.keys
             ),
         )
 
+    @property
+    def clean(self) -> DataFrame:
+        return self._stage(
+            f"clean_panel_{'all' if self.keys else self.settings.index_code}",
+            lambda: cleaning.fill_and_bound(self.complete_bars, self.keys),
+        )
+
     @property
     def factors(self) -> DataFrame:
         s = self.settings

@@ -43,6 +43,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._version() > 0
 
+    def partitions(self) -> list[str]:
+        """The partition values that the table holds, as text."""
+        return [p.removeprefix(f"{_PARTITION}=") for p in self._list()[0] if p]
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of some partitions or of all."""
         folders, schema = self._list()

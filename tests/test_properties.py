@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from factorflow.operators import factors, performance
+from factorflow.operators import factor_table, factors, performance
 from factorflow.plans.pipeline import Pipeline
 from factorflow.sources.store import StageStore
+from factorflow.sources.versions import VersionedTable
 from oracle import data_dir
 
 
@@ -45,11 +46,16 @@ def test_panel_volatility_ignores_bucket_size(spark, pipe, bucket):
     assert rows(small) == rows(factors.factor_panel(pipe.clean, vol_scope="panel"))
 
 
-def test_incremental_month_equals_full_run(spark, pipe):
-    start, end = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
-    month = factors.factor_panel_range(pipe.clean, start, end)
-    full = factors.factor_panel(pipe.clean).where(F.col("trade_date").between(start, end))
-    assert rows(month) == rows(full)
+def test_table_grown_month_by_month_equals_full_run(spark, pipe):
+    store, panel = StageStore.fresh(spark, "growing"), pipe.clean
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    day = F.col("trade_date")
+    before, in_march, in_april = day < march, (day >= march) & (day < april), day >= april
+    for months in (before, in_march, in_april, in_april):  # the last month twice
+        factor_table.append_factors(store, "factors", panel.where(months))
+    factor_table.append_factors(store, "factors", panel.limit(0))
+    grown = VersionedTable(store, "factors").read().select(*factors.FACTOR_COLUMNS)
+    assert rows(grown) == rows(factors.factor_panel(panel))
 
 
 def test_zscores_have_mean_zero_and_weights_sum_to_at_most_one(spark, pipe):

@@ -36,7 +36,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BITMAP_BITS = 25
 #: Entries that a task holds before it hands them on.
 HELD_ENTRIES = 1_500_000
-STRIPE = "lang string, prefix binary, word string, next array<binary>, count array<long>"
+STRIPE = "lang string, prefix binary, next array<binary>, count array<long>"
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -62,8 +62,13 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - BITMAP_BITS)
 
 
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    cells = _cells(keys)
+    return (bitmap[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _entries(
-    batch: pa.RecordBatch, length: int, frequent: np.ndarray | None, langs: dict[str, int], names: dict[int, str]
+    batch: pa.RecordBatch, length: int, frequent: np.ndarray | None, langs: dict[str, int]
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Counted stripe entries of a batch: stripe key, number of the language, prefix words, next word (0: none that counts), count."""
     column = batch.column("lang").to_pylist()
@@ -82,7 +87,7 @@ def _entries(
             at, prefix, follows = np.arange(len(hashes)), languages, hashes
         else:
             prefix = _phrase_keys(languages, hashes, length)
-            known = (frequent[_cells(prefix) >> np.uint64(6)] >> (_cells(prefix) & np.uint64(63))) & np.uint64(1) == 1
+            known = _marked(frequent, prefix)
             known &= piece[: len(prefix)] == piece[length - 1 :]
             at = np.flatnonzero(known)
             follows = np.zeros(len(prefix), np.uint64)
@@ -91,11 +96,6 @@ def _entries(
             prefix, follows = prefix[at], follows[at]
         _, one, count = np.unique(mix(prefix + follows * _NEXT), return_index=True, return_counts=True)
         start = at[one]
-        if length == 1:
-            found, where = np.unique(hashes[start], return_index=True)
-            for name, k in zip(found.tolist(), start[where].tolist()):
-                if name not in names:
-                    names[name] = w.data[w.starts[k] : w.ends[k]].tobytes().decode()
         yield prefix[one], number[text[start]], hashes[start[:, None] + np.arange(length)], follows[one], count.astype(np.int32)
 
 
@@ -121,34 +121,57 @@ def _bytes_of(values: np.ndarray) -> pa.Array:
 def _stripes_of_texts(length: int, frequent: np.ndarray | None):
     """A function from batches of (lang, text) to stripes: each prefix of `length` words with what follows it, how often."""
 
-    def written(entries: tuple[np.ndarray, ...], langs: dict[str, int], names: dict[int, str]) -> pa.RecordBatch:
+    def written(entries: tuple[np.ndarray, ...], langs: dict[str, int]) -> pa.RecordBatch:
         prefix, language, before, follows, count = entries
         first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
         offsets = pa.array(np.append(first, len(prefix)).astype(np.int32))
         following = pa.compute.if_else(pa.array(follows != 0), _bytes_of(follows[:, None]), pa.scalar(b"", pa.binary()))
-        word = [names[int(h)] for h in before[first, 0]] if length == 1 else [None] * len(first)
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(langs), pa.string()).take(pa.array(language[first])), _bytes_of(before[first]), pa.array(word, pa.string()),
+            [pa.array(list(langs), pa.string()).take(pa.array(language[first])), _bytes_of(before[first]),
              pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(count, pa.int64()))],
-            ["lang", "prefix", "word", "next", "count"],
+            ["lang", "prefix", "next", "count"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        size, langs, names = 0, {}, {}
+        size, langs = 0, {}
         for batch in batches:
-            for entries in _entries(batch, length, frequent, langs, names):
+            for entries in _entries(batch, length, frequent, langs):
                 held.append(entries)
                 size += len(entries[0])
                 if size > 2 * HELD_ENTRIES:
                     held = [_added_up(held)]
                     size = len(held[0][0])
                     if size > HELD_ENTRIES:
-                        yield written(held[0], langs, names)
+                        yield written(held[0], langs)
                         held, size = [], 0
-                        names.clear()
         if size:
-            yield written(_added_up(held), langs, names)
+            yield written(_added_up(held), langs)
+
+    return run
+
+
+def _names_of_words(frequent: np.ndarray):
+    """A function from batches of (lang, text) to (name, word): the spelling of each frequent word, once a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.zeros(0, np.uint64)
+        for batch in batches:
+            column = batch.column("lang").to_pylist()
+            keys = {lang: _language_key(lang) for lang in set(column)}
+            of_row = np.array([keys[lang] for lang in column], np.uint64)
+            for w in words(batch.column("text"), fold=_FOLD):
+                if not len(w.starts):
+                    continue
+                hashes = w.hashes()
+                languages = np.repeat(of_row[w.first : w.last], np.diff(w.of_text))
+                at = np.flatnonzero(_marked(frequent, _phrase_keys(languages, hashes, 1)))
+                found, where = np.unique(hashes[at], return_index=True)
+                new = ~np.isin(found, told)
+                if new.any():
+                    told = np.concatenate([told, found[new]])
+                    spelled = [w.data[w.starts[k] : w.ends[k]].tobytes().decode() for k in at[where[new]]]
+                    yield pa.RecordBatch.from_arrays([_bytes_of(found[new][:, None]), pa.array(spelled, pa.string())], ["name", "word"])
 
     return run
 
@@ -181,8 +204,8 @@ def frequent_phrases(docs: DataFrame, store: StageStore, least: int = LEAST_COUN
         frequent = _bitmap(levels[-1], length) if length else None
         stripes = docs.mapInArrow(_stripes_of_texts(length, frequent), STRIPE)
         if length == 1:
-            stripes = store.write("stripes", stripes)
-            names = store.write("names", stripes.groupBy(F.col("prefix").alias("name")).agg(F.min("word").alias("word")))
+            spelled = docs.mapInArrow(_names_of_words(frequent), "name binary, word string")
+            names = store.write("names", spelled.groupBy("name").agg(F.min("word").alias("word")))
         entries = stripes.select("lang", "prefix", F.explode(F.arrays_zip("next", "count")).alias("entry")).select("lang", "prefix", "entry.*")
         counts = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
         if not length:

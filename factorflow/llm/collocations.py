@@ -36,6 +36,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BITMAP_BITS = 25
 #: Entries that a task holds before it hands them on.
 HELD_ENTRIES = 1_500_000
+#: Entries that a task hands on at once; a stripe may go on in the next batch.
+BATCH_ENTRIES = 1 << 17
 STRIPE = "lang string, prefix binary, next array<binary>, count array<long>"
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -121,8 +123,11 @@ def _bytes_of(values: np.ndarray) -> pa.Array:
 def _stripes_of_texts(length: int, frequent: np.ndarray | None):
     """A function from batches of (lang, text) to stripes: each prefix of `length` words with what follows it, how often."""
 
-    def written(entries: tuple[np.ndarray, ...], langs: dict[str, int]) -> pa.RecordBatch:
-        prefix, language, before, follows, count = entries
+    def written(entries: tuple[np.ndarray, ...], langs: dict[str, int]) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(entries[0]), BATCH_ENTRIES):
+            yield batch_of(*(column[at : at + BATCH_ENTRIES] for column in entries), langs)
+
+    def batch_of(prefix, language, before, follows, count, langs: dict[str, int]) -> pa.RecordBatch:
         first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
         offsets = pa.array(np.append(first, len(prefix)).astype(np.int32))
         following = pa.compute.if_else(pa.array(follows != 0), _bytes_of(follows[:, None]), pa.scalar(b"", pa.binary()))
@@ -143,10 +148,10 @@ def _stripes_of_texts(length: int, frequent: np.ndarray | None):
                     held = [_added_up(held)]
                     size = len(held[0][0])
                     if size > HELD_ENTRIES:
-                        yield written(held[0], langs)
+                        yield from written(held[0], langs)
                         held, size = [], 0
         if size:
-            yield written(_added_up(held), langs)
+            yield from written(_added_up(held), langs)
 
     return run
 

@@ -226,6 +226,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(docs).collect()} == brute_components(texts)
 
 
+def test_large_tables_of_texts_are_not_gathered_on_the_driver(spark, capsys):
+    for rows, hinted in ((1_000, True), (300_000, False)):
+        jaccard_join.broadcast_up_to(spark.range(rows), jaccard_join.BROADCAST_ROWS).explain(True)
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_many_near_copies_of_a_short_text(spark):
     words = [f"word{k}" for k in range(40)]
     copies = [(k, " ".join([f"own{k}", *words] if k % 2 else [*words, f"own{k}"])) for k in range(20_000)]

@@ -1,9 +1,8 @@
 """Merging newly landed deliveries into stored tables.
 
-A batch is merged by rewriting only the partitions it touches: their stored rows and
-the batch are put together and the preferred row of each key stays. Applying a batch
-again changes nothing, and so does the way in which landed files are dealt out to
-batches.
+A batch is stored beside the rows that are there already, and readers keep the preferred
+row of each key, so a merge costs the batch and not the table. Applying a batch again
+changes nothing, and so does the way in which landed files are dealt out to batches.
 
 Ratios keep the latest delivery of each key. For bars that is not enough: an extract
 that holds an unparsable date is left out whole, and this may show only in a later
@@ -42,16 +41,9 @@ def upsert(
 ) -> None:
     """Merge `batch` into `table`, one row per `key`: the largest in `order`.
 
-    Creates the table when it does not exist. The partitions that occur in the batch are
-    listed on the driver; they are months, bounded by the calendar.
+    Creates the table when it does not exist.
     """
-    batch = batch.persist()
-    try:
-        touched = None if partition is None else [r[0] for r in batch.select(partition).distinct().collect()]
-        rows = table.read(touched).unionByName(batch) if table.exists() else batch
-        table.replace(keep_latest(rows, key, order), partition)
-    finally:
-        batch.unpersist()
+    table.merge(batch, key, order, partition)
 
 
 def upsert_ratios(store: StageStore, name: str, rows: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> None:
@@ -70,5 +62,5 @@ def upsert_bars(store: StageStore, name: str, rows: DataFrame, universe: DataFra
 
 def current_bars(store: StageStore, name: str) -> DataFrame:
     """The preferred delivery of each stored bar, extracts with an unparsable date left out."""
-    good = VersionedTable(store, name).read().join(VersionedTable(store, f"{name}_bad_extracts").read(), "extract_id", "left_anti")
+    good = VersionedTable(store, name).deliveries().join(VersionedTable(store, f"{name}_bad_extracts").read(), "extract_id", "left_anti")
     return keep_latest(good, BAR, ingest.BAR_PRECEDENCE)

@@ -9,6 +9,7 @@ from factorflow.operators import ingest
 from factorflow.operators.merge import current_bars, upsert, upsert_bars, upsert_ratios
 from factorflow.plans import jobs
 from factorflow.settings import Settings
+from factorflow.sources import versions
 from factorflow.sources.landed import LandedTables
 from factorflow.sources.store import StageStore
 from factorflow.sources.versions import VersionedTable
@@ -102,3 +103,16 @@ def test_status_counts_survive_restarts(spark, landed):
         for _ in range(2):
             run_fetch_status_stream(spark, store.path("landing/*"), landed.fetch_log.schema, store, "status", store.path("checkpoint"), 2)
     assert rows(VersionedTable(store, "status").read().select(*STATUS_COLUMNS)) == rows(request_counts(landed.fetch_log).select(*STATUS_COLUMNS))
+
+
+def test_a_merge_writes_its_batch_and_not_the_table(spark, monkeypatch):
+    store = StageStore.fresh(spark, "small-batches")
+    frame = lambda *r: spark.createDataFrame(r, "code string, month string, sent int")
+    upsert(VersionedTable(store, "t"), frame(*[(f"c{k}", "2024-01", 0) for k in range(5)]), ["code"], ["sent"], "month")
+    upsert(VersionedTable(store, "t"), frame(("c0", "2024-01", 1)), ["code"], ["sent"], "month")
+    assert sorted(store.read(f"t/data/{folder}").count() for folder in store.children("t/data")) == [1, 5]
+    monkeypatch.setattr(versions, "MOST_FOLDERS", 3)
+    for sent in (3, 2):  # the first of them brings the folders together, the second comes late
+        upsert(VersionedTable(store, "t"), frame(("c1", "2024-01", sent)), ["code"], ["sent"], "month")
+    assert rows(VersionedTable(store, "t").read().select("code", "sent")) == [("c0", 1), ("c1", 3), ("c2", 0), ("c3", 0), ("c4", 0)]
+    assert VersionedTable(store, "t").deliveries().count() == 6

@@ -49,3 +49,9 @@ def test_unreadable_files_are_reported_and_the_others_load(spark, folder, caplog
         bars = jobs.load_vendor_files(spark, landed.root, folder)
     assert sorted((r["ts_code"], str(r["trade_date"])) for r in bars.collect()) == [("000007", "2023-06-01"), ("000359", "2023-06-02")]
     assert "3 vendor files were left out" in caplog.text and "000002.csv" in caplog.text
+
+
+def test_records_are_read_in_one_scan_without_a_shuffle(spark, folder, capsys):
+    scan_vendor_files(spark, folder)[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan

@@ -116,3 +116,16 @@ def test_a_merge_writes_its_batch_and_not_the_table(spark, monkeypatch):
         upsert(VersionedTable(store, "t"), frame(("c1", "2024-01", sent)), ["code"], ["sent"], "month")
     assert rows(VersionedTable(store, "t").read().select("code", "sent")) == [("c0", 1), ("c1", 3), ("c2", 0), ("c3", 0), ("c4", 0)]
     assert VersionedTable(store, "t").deliveries().count() == 6
+
+
+def test_revised_ratios_do_not_rewrite_their_month(spark):
+    store = StageStore.fresh(spark, "revised-ratios")
+    universe = spark.createDataFrame([("000001",)], "code string")
+    kinds = "ts_code string, trade_date date, pe double, extract_id long, fetched_at timestamp_ntz"
+    for extract, days in ((1, (2, 3, 4)), (2, (3,))):
+        sent = [("000001", dt.date(2024, 1, day), float(extract), extract, dt.datetime(2024, 2, extract)) for day in days]
+        ratios = spark.createDataFrame(sent, kinds).select("*", *[F.lit(1.0).alias(c) for c in ingest.RATIO_COLUMNS if c != "pe"])
+        upsert_ratios(store, "ratios", ratios, universe, S.start, S.end)
+    assert [r["pe"] for r in VersionedTable(store, "ratios").read().orderBy("trade_date").collect()] == [1.0, 2.0, 1.0]
+    assert VersionedTable(store, "ratios").deliveries().count() == 4
+    assert sorted(store.read(f"ratios/data/{folder}").count() for folder in store.children("ratios/data")) == [1, 3]

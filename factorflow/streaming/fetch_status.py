@@ -18,6 +18,9 @@ from factorflow.sources.store import StageStore
 from factorflow.sources.versions import VersionedTable
 
 STATUS_COLUMNS = ("run_id", "feed", "requests", "ok", "empty", "error", "unfinished", "rows")
+#: Parts of the kept counts. The state has a row for each run and feed, however long the log
+#: is, and every task reports on all parts to the driver, so the reports grow with their square.
+STATE_PARTS = 16
 
 
 def request_counts(log: DataFrame) -> DataFrame:
@@ -53,12 +56,17 @@ def run_fetch_status_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    query = (
+    writer = (
         request_counts(stream)
         .writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTS)
+    try:
+        query = writer.start()  # a stream keeps the settings that it starts with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
     query.awaitTermination()

@@ -13,7 +13,7 @@ from factorflow.sources import versions
 from factorflow.sources.landed import LandedTables
 from factorflow.sources.store import StageStore
 from factorflow.sources.versions import VersionedTable
-from factorflow.streaming.fetch_status import STATUS_COLUMNS, request_counts, run_fetch_status_stream
+from factorflow.streaming.fetch_status import STATE_PARTS, STATUS_COLUMNS, request_counts, run_fetch_status_stream
 from factorflow.streaming.upserts import run_upsert_stream
 from oracle import data_dir
 
@@ -129,3 +129,16 @@ def test_revised_ratios_do_not_rewrite_their_month(spark):
     assert [r["pe"] for r in VersionedTable(store, "ratios").read().orderBy("trade_date").collect()] == [1.0, 2.0, 1.0]
     assert VersionedTable(store, "ratios").deliveries().count() == 4
     assert sorted(store.read(f"ratios/data/{folder}").count() for folder in store.children("ratios/data")) == [1, 3]
+
+
+def test_kept_counts_have_as_many_parts_in_any_session(spark, landed):
+    store = StageStore.fresh(spark, "state-parts")
+    landed.fetch_log.limit(50).write.parquet(store.path("landing/1"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_fetch_status_stream(spark, store.path("landing/*"), landed.fetch_log.schema, store, "status", store.path("checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(name.isdigit() for name in store.children("checkpoint/state/0")) == STATE_PARTS

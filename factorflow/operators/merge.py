@@ -4,10 +4,13 @@ A batch is stored beside the rows that are there already, and readers keep the p
 row of each key, so a merge costs the batch and not the table. Applying a batch again
 changes nothing, and so does the way in which landed files are dealt out to batches.
 
-Ratios keep the latest delivery of each key. For bars that is not enough: an extract
-that holds an unparsable date is left out whole, and this may show only in a later
-batch, after its rows have replaced good ones. The bar table therefore keeps one row for
-each delivery of a bar, beside a list of bad extracts; `current_bars` picks from them.
+Readers of ratios see the latest delivery of each key. For bars that is not enough: an
+extract that holds an unparsable date is left out whole, and this may show only in a later
+batch, after its rows have replaced good ones. The bar table therefore keeps the rows of
+every delivery of a bar, beside a list of bad extracts; `current_bars` picks from them.
+
+Readers pick in any case, so a batch is stored as it landed: picking from it first would
+send and sort all its rows once more, to save only what it holds twice.
 """
 
 from __future__ import annotations
@@ -46,18 +49,23 @@ def upsert(
     table.merge(batch, key, order, partition)
 
 
+def _members_in_window(rows: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of universe members inside the window, by month; the codes, few beside the rows, go to every task."""
+    rows = rows.where(F.col("trade_date").between(F.lit(start), F.lit(end)))
+    return with_month(rows.join(F.broadcast(ingest.universe_codes(universe)), "ts_code", "left_semi"))
+
+
 def upsert_ratios(store: StageStore, name: str, rows: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> None:
     """Merge landed ratio rows into the stored table `name`, under the rules of the valuation load."""
-    batch = with_month(ingest.ingest_valuation(rows, universe, start, end, keep_delivery=True))
-    upsert(VersionedTable(store, name), batch, BAR, ingest.RATIO_PRECEDENCE)
+    kept = _members_in_window(ingest.landed_valuation(rows), universe, start, end)
+    upsert(VersionedTable(store, name), kept, BAR, ingest.RATIO_PRECEDENCE)
 
 
 def upsert_bars(store: StageStore, name: str, rows: DataFrame, universe: DataFrame, start: dt.date, end: dt.date) -> None:
     """Merge landed bar rows into the stored table `name`, under the rules of the bar load."""
     upsert(VersionedTable(store, f"{name}_bad_extracts"), ingest.bad_bar_extracts(rows), ["extract_id"], ["extract_id"], None)
-    kept = ingest.landed_bars(rows).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-    kept = keep_latest(kept.join(ingest.universe_codes(universe), "ts_code", "left_semi"), [*BAR, "extract_id"], ingest.BAR_PRECEDENCE)
-    upsert(VersionedTable(store, name), with_month(kept), [*BAR, "extract_id"], ingest.BAR_PRECEDENCE)
+    kept = _members_in_window(ingest.landed_bars(rows), universe, start, end)
+    upsert(VersionedTable(store, name), kept, [*BAR, "extract_id"], ingest.BAR_PRECEDENCE)
 
 
 def current_bars(store: StageStore, name: str) -> DataFrame:

@@ -13,6 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Of stage tables: texts and token ids take a good part less room than with Spark's default.
+COMPRESSION = "zstd"
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the session names in `spark.checkpoint.dir`."""
@@ -84,7 +87,7 @@ class StageStore:
         """Write `df` as stage `name`, replacing nothing: the table must not exist yet."""
         final = self.path(name)
         attempt = f"{self.root}/_attempt-{name.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(attempt)

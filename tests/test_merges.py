@@ -131,6 +131,16 @@ def test_revised_ratios_do_not_rewrite_their_month(spark):
     assert sorted(store.read(f"ratios/data/{folder}").count() for folder in store.children("ratios/data")) == [1, 3]
 
 
+def test_a_batch_is_stored_as_it_landed_and_read_by_its_latest_rows(spark):
+    store = StageStore.fresh(spark, "as-landed")
+    universe = spark.createDataFrame([("000001",)], "code string")
+    sent = [(code, dt.date(2024, 1, 2), float(extract), extract, dt.datetime(2024, 2, extract)) for code in ("1", "000002") for extract in (1, 3, 2)]
+    ratios = spark.createDataFrame(sent, "ts_code string, trade_date date, pe double, extract_id long, fetched_at timestamp_ntz")
+    upsert_ratios(store, "ratios", ratios.select("*", *[F.lit(1.0).alias(c) for c in ingest.RATIO_COLUMNS if c != "pe"]), universe, S.start, S.end)
+    assert sorted(r["pe"] for r in VersionedTable(store, "ratios").deliveries().collect()) == [1.0, 2.0, 3.0]
+    assert [r["pe"] for r in VersionedTable(store, "ratios").read().collect()] == [3.0]
+
+
 def test_kept_counts_have_as_many_parts_in_any_session(spark, landed):
     store = StageStore.fresh(spark, "state-parts")
     landed.fetch_log.limit(50).write.parquet(store.path("landing/1"))

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ CAPITAL_INSIDE = re.compile(r"[a-z0-9][A-Z]")
 DIGITS = re.compile(r"[0-9]+")
 TOKEN = re.compile(r"([A-Za-z0-9+/_-]+)")
 KINDS_OF_LETTERS = [(k, re.compile(f"[{p}]")) for k, p in (("d", "0-9"), ("x", "a-f"), ("l", "g-z"), ("u", "A-Z"), ("s", "+/_-"))]
+KIND_OF_LETTER = {code: k for code in range(128) for k, p in KINDS_OF_LETTERS if p.match(chr(code))}
 
 BEGIN, INSIDE, OUTSIDE = range(3)
 FEATURES = 1 << 14
@@ -41,7 +42,7 @@ LEARNED_TOKENS = 100
 LEARNED_RUN = 25
 LEARNED_AT_ONCE = 64
 #: Strings whose scores are kept for the next text.
-KEPT_SCORES = 100_000
+KEPT_SCORES = 200_000
 REPLACEMENT = "[secret]"
 
 LOWER, UPPER, FIGURES = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
@@ -109,6 +110,12 @@ def _shape(token: str) -> tuple[str, ...]:
     return "any", f"size {size}", f"kinds {kinds}", f"both {size} {kinds}", f"spread {8 * len(set(token)) // len(token)}", f"capitals inside {min(len(CAPITAL_INSIDE.findall(token)), 3)} {kinds}"
 
 
+def _looks(token: str) -> tuple:
+    """Equal only for tokens of equal `_shape`, and quicker to tell."""
+    inside = 0 if token[1:].islower() else min(len(CAPITAL_INSIDE.findall(token)), 3)
+    return min(len(token) // 4, 12), frozenset(token.translate(KIND_OF_LETTER)), 8 * len(set(token)) // len(token), inside
+
+
 def _word_before(token: str) -> tuple[str, ...]:
     return (f"word {token.lower()}",)
 
@@ -140,16 +147,42 @@ def _hashed(traits: tuple[str, ...]) -> list[int]:
 
 
 class _Scores(dict):
-    """Scores of each tag for a string's traits, computed when first asked for."""
+    """Scores of each tag for tokens and for what stands between them, computed when first met; maps a string to its row.
 
-    def __init__(self, traits: Callable[[str], tuple[str, ...]], weights: np.ndarray) -> None:
-        self.traits, self.weights = traits, weights
+    A row holds two scores of each tag: of a token for itself and for the next one, of
+    a gap for the token after it and for the one before it.
+    """
 
-    def __missing__(self, key: str) -> tuple[float, ...]:
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights, self.rows = weights, array("d")
+        self.by_traits: dict[tuple, list[float]] = {}
+
+    def of(self, traits: tuple[str, ...]) -> list[float]:
+        first, *others = _hashed(traits)
+        return (self.weights[[first, *others]].sum(axis=0) if others else self.weights[first]).tolist()
+
+    def __missing__(self, piece: str) -> int:
+        if TOKEN.match(piece):
+            looks = _looks(piece)
+            own = self.by_traits.get(looks)
+            if own is None:
+                own = self.by_traits[looks] = self.of(_shape(piece))
+            scores = own + self.of(_word_before(piece))
+        elif len(piece) > 9:  # no more than this is read of a gap
+            return self[piece[0] + piece[-8:]]
+        else:
+            scores = self.of(_gap_before(piece[-8:])) + self.of(_gap_after(piece[:1]))
+        self[piece] = row = len(self.rows) // 6
+        self.rows.extend(scores)
+        return row
+
+    def table(self, pieces: list[str]) -> np.ndarray:
+        """The rows of all pieces."""
         if len(self) >= KEPT_SCORES:
             self.clear()
-        self[key] = found = tuple(self.weights[_hashed(self.traits(key))].sum(axis=0).tolist())
-        return found
+            self.rows = array("d")
+        found = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        return np.frombuffer(self.rows).reshape(-1, 6)[found]
 
 
 class RandomField:
@@ -160,7 +193,7 @@ class RandomField:
         self.steps = np.zeros((3, 3))
         self.steps[OUTSIDE, INSIDE] = -np.inf
         self.first = np.array([0, -np.inf, 0])
-        self._scores: list[_Scores] = []
+        self._scores: _Scores | None = None
 
     def learn(self, examples: list[tuple[list[list[int]], list[int]]], rounds: int = 8, rate: float = 0.2) -> None:
         """Gradient ascent on the likelihood of the tags, by forward and backward sums over runs of equal length at once."""
@@ -177,7 +210,7 @@ class RandomField:
                 seen_steps += up_steps**2
                 self.weights += rate * up / np.sqrt(seen)
                 self.steps += rate * up_steps / np.sqrt(seen_steps)
-        self._scores = []
+        self._scores = None
 
     def _gradient(self, traits: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         local = self.weights[traits].sum(axis=2)
@@ -208,19 +241,23 @@ class RandomField:
         return tags[::-1]
 
     def secrets(self, text: str) -> list[Span]:
-        tokens, gaps = split(text)
-        if not tokens:
+        pieces = TOKEN.split(text)
+        if len(pieces) == 1:
             return []
-        self._scores = self._scores or [_Scores(t, self.weights) for t in TRAITS]
-        local = self.weights[_hashed(_file(text))].sum(axis=0)
-        for scores, source in zip(self._scores, _sources(tokens, gaps)):
-            local = local + np.fromiter(chain.from_iterable(map(scores.__getitem__, source)), float, 3 * len(tokens)).reshape(-1, 3)
+        if self._scores is None:
+            self._scores = _Scores(self.weights)
+        rows = self._scores.table(pieces)
+        local = np.array(self._scores.of(_file(text))) + rows[1::2, :3]
+        local[0] += self._scores.of(_word_before(""))
+        local[1:] += rows[1:-2:2, 3:]
+        local += rows[:-1:2, :3]
+        local += rows[2::2, 3:]
         # if no token can gain by a tag, with the best steps to it and from it, then all are outside
         into, out = (max(0, x.max() - self.steps[OUTSIDE, OUTSIDE]) for x in (self.steps[:, :OUTSIDE], self.steps[:OUTSIDE, OUTSIDE]))
-        if (local[:, :OUTSIDE].max(axis=1) - local[:, OUTSIDE]).max() + into + out <= 0:
+        if (np.maximum(local[:, BEGIN], local[:, INSIDE]) - local[:, OUTSIDE]).max() + into + out <= 0:
             return []
         found: list[Span] = []
-        for (start, end), tag in zip(places(tokens, gaps), self.decode(local)):
+        for (start, end), tag in zip(places(pieces[1::2], pieces[::2]), self.decode(local)):
             if tag == BEGIN:
                 found.append((start, end, "tagged"))
             elif tag == INSIDE:

@@ -406,3 +406,19 @@ def test_words_are_read_from_sliced_arrays():
     column = pa.array(["a b", "c", None, "", " x\n", "é z", "q"] * 3).slice(1, 15)
     got = [bytes(w.data[a:b]).decode() for w in words(column) for a, b in zip(w.starts, w.ends)]
     assert got == [x for t in column.to_pylist() for x in WORD.findall(t or "")]
+
+
+def test_kept_scores_equal_those_of_every_trait_and_like_words_are_weighed_once(monkeypatch):
+    draw = np.random.default_rng(6)
+    field, weighed, shape = secret_scan.RandomField(), [], secret_scan._shape
+    field.weights = draw.normal(size=field.weights.shape)
+    words = ["".join(draw.permutation(list("abcghijk"))) for _ in range(300)]
+    text = " = ".join(words) + "  \"Ab9\", é" + "…" * 12 + "x"
+    tokens, gaps = secret_scan.split(text)
+    sources = secret_scan._sources(tokens, gaps)
+    want = [field.weights[secret_scan._hashed(secret_scan._file(text) + sum((t(s[k]) for t, s in zip(secret_scan.TRAITS, sources)), ()))].sum(axis=0) for k in range(len(tokens))]
+    seen = []
+    monkeypatch.setattr(secret_scan, "_shape", lambda token: weighed.append(token) or shape(token))
+    monkeypatch.setattr(field, "decode", lambda local: seen.append(local) or [secret_scan.OUTSIDE] * len(local))
+    field.secrets(text)
+    assert np.allclose(seen[0], want) and len(weighed) == 3

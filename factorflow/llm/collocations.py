@@ -156,8 +156,8 @@ def _stripes_of_texts(length: int, frequent: np.ndarray | None):
     return run
 
 
-def _names_of_words(frequent: np.ndarray):
-    """A function from batches of (lang, text) to (name, word): the spelling of each frequent word, once a task."""
+def _names_of_words(wanted: np.ndarray):
+    """A function from batches of (lang, text) to (name, word): the spelling of each word in the bitmap, once a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.zeros(0, np.uint64)
@@ -170,7 +170,7 @@ def _names_of_words(frequent: np.ndarray):
                     continue
                 hashes = w.hashes()
                 languages = np.repeat(of_row[w.first : w.last], np.diff(w.of_text))
-                at = np.flatnonzero(_marked(frequent, _phrase_keys(languages, hashes, 1)))
+                at = np.flatnonzero(_marked(wanted, _phrase_keys(languages, hashes, 1)))
                 found, where = np.unique(hashes[at], return_index=True)
                 new = ~np.isin(found, told)
                 if new.any():
@@ -198,19 +198,16 @@ def _bitmap(phrases: DataFrame, length: int) -> np.ndarray:
     return bitmap
 
 
-def frequent_phrases(docs: DataFrame, store: StageStore, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Of documents (lang, text): phrases (lang, phrase, count), words (lang, n) and names (name, word).
+def frequent_phrases(docs: DataFrame, store: StageStore, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
+    """Of documents (lang, text): phrases (lang, phrase, count) and words (lang, n).
 
-    A phrase is the hashes of its words, eight bytes each; `names` tells the words.
+    A phrase is the hashes of its words, eight bytes each.
     """
     levels: list[DataFrame] = []
-    total = names = None
+    total = None
     for length in range(longest):
         frequent = _bitmap(levels[-1], length) if length else None
         stripes = docs.mapInArrow(_stripes_of_texts(length, frequent), STRIPE)
-        if length == 1:
-            spelled = docs.mapInArrow(_names_of_words(frequent), "name binary, word string")
-            names = store.write("names", spelled.groupBy("name").agg(F.min("word").alias("word")))
         entries = stripes.select("lang", "prefix", F.explode(F.arrays_zip("next", "count")).alias("entry")).select("lang", "prefix", "entry.*")
         counts = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
         if not length:
@@ -218,7 +215,7 @@ def frequent_phrases(docs: DataFrame, store: StageStore, least: int = LEAST_COUN
             total = store.write("totals", counts.groupBy("lang").agg(F.sum("count").alias("n")))
         frequent_ones = counts.where((F.col("count") >= least) & (F.octet_length("next") > 0))
         levels.append(store.write(f"phrases-{length + 1}", frequent_ones.select("lang", F.concat("prefix", "next").alias("phrase"), "count")))
-    return reduce(DataFrame.unionByName, levels), total, names
+    return reduce(DataFrame.unionByName, levels), total
 
 
 def mine_collocations(
@@ -236,7 +233,7 @@ def mine_collocations(
     """
     store = StageStore.fresh(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce(F.col(language_column), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
-    counts, total, names = frequent_phrases(texts, store, least)
+    counts, total = frequent_phrases(texts, store, least)
     size = F.octet_length("phrase")
     candidates = counts.where(size > 8)
 
@@ -253,12 +250,17 @@ def mine_collocations(
     cuts = cuts.join(F.broadcast(total), "lang").withColumns({"over": wide("a") * wide("n") * 1000, "under": wide("l") * wide("r")})
     weakest = cuts.withColumn("score", F.expr("over DIV under")).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "first", "l", "r")).alias("cut"))
 
+    # only phrases that can be among the first are spelled: equal ones at the end are told apart by their words
+    close = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"))
+    leading = store.write("leading", weakest.withColumn("place", F.rank().over(close)).where(F.col("place") <= top).drop("place"))
     word = F.expr("transform(sequence(0, CAST(octet_length(phrase) / 8 AS INT) - 1), k -> substring(phrase, 8 * k + 1, 8))")
-    spelled = kept.select("lang", "phrase", F.posexplode(word).alias("place", "name")).join(names, "name")
-    spelled = spelled.groupBy("lang", "phrase").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
+    used = _bitmap(leading.select("lang", F.explode(word).alias("phrase")).distinct(), 1)
+    names = texts.mapInArrow(_names_of_words(used), "name binary, word string").groupBy("name").agg(F.min("word").alias("word"))
+    spelled = leading.select("lang", "phrase", F.posexplode(word).alias("at", "name")).join(names, "name")
+    spelled = spelled.groupBy("lang", "phrase").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
-        weakest.join(spelled, ["lang", "phrase"])
+        leading.join(spelled, ["lang", "phrase"])
         .select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
         .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

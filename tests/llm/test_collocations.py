@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from factorflow.llm import collocations
@@ -64,3 +65,11 @@ def test_no_rows_and_clashing_columns(spark):
 def test_scores_beyond_64_bits_are_exact(spark):
     exact = spark.range(1).selectExpr("(CAST(3000000000007 AS DECIMAL(38,0)) * CAST(9000000000000011 AS DECIMAL(38,0)) * 1000) DIV (CAST(3000000000009 AS DECIMAL(38,0)) * CAST(5000000000007 AS DECIMAL(38,0))) AS x")
     assert exact.first()[0] == 3000000000007 * 9000000000000011 * 1000 // (3000000000009 * 5000000000007)
+
+
+def test_only_words_of_leading_phrases_are_spelled(spark, monkeypatch):
+    asked, names = [], collocations._names_of_words
+    monkeypatch.setattr(collocations, "_names_of_words", lambda wanted: asked.append(wanted) or names(wanted))
+    docs = spark.createDataFrame([("en", f"a{k} b{k}.") for k in range(20) for _ in range(3 + k)], "lang string, text string")
+    assert [r["phrase"] for r in collocations.mine_collocations(docs, least=2, top=1).collect()] == ["a0 b0"]
+    assert sum(int(np.bitwise_count(wanted).sum()) for wanted in asked) == 2

@@ -1,22 +1,22 @@
 """Phrases whose words occur together far more often than by chance.
 
-Stripes: every prefix of up to four words keys an associative counter of the words
-that follow it. Each task fills the counters of its own texts; Spark then adds them
-up entry by entry, so that no prefix, however common, meets in one task. An entry is
-the count of the phrase it completes, and the entries of one prefix sum to the
-prefix's own count. Phrase counts, the counts of both parts of every cut and the most
-frequent extension of a phrase are all read from that one structure.
-
-Prefixes grow by one word at a time. A phrase is frequent only if both of its longest
-parts are, so each step counts just the phrases whose parts the step before it found.
-A bitmap of fixed size tells them apart: a false hit costs a count, never a result.
+Counting is done in two steps, so that the many phrases that are too rare are never
+stored with their words. First each task counts phrases by 41 bits of a hash, and the
+cells that reach the least count over all texts are marked in a bitmap of fixed size.
+Phrases grow by one word at a time: a phrase is frequent only if both of its longest
+parts are, so longer ones are looked at only where the bitmap marks both parts. Then
+one more pass counts the marked phrases by their words. Phrases that share a cell with
+others cost a count, never a result.
+
+Both steps cut the range of hashes into 2^`PART_BITS` parts. A task sends what it
+counted of a part as one row, and Spark brings the rows of a part together to be added
+up. So the rows that are sent grow with the texts, however many phrases are frequent.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,22 +33,17 @@ NO_LANGUAGE = "und"
 #: Bytes that end a piece of text; phrases never reach across them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Cells of the bitmap of frequent phrases, as a power of two.
-BITMAP_BITS = 25
-#: Entries that a task holds before it hands them on.
+BITMAP_BITS = 27
+#: Parts that the range of hashes is cut into, as a power of two.
+PART_BITS = 9
+#: Counts that a task holds before it hands them on.
 HELD_ENTRIES = 1_500_000
-#: Entries that a task hands on at once; a stripe may go on in the next batch.
-BATCH_ENTRIES = 1 << 17
-STRIPE = "lang string, prefix binary, next array<binary>, count array<long>"
+COUNTED = "part int, phrases binary, counts binary"
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[list(BREAKS)] = 10
 _PLACES = mix(np.arange(11, 11 + LONGEST, dtype=np.uint64)) | np.uint64(1)
-_NEXT = np.uint64(0xD1342543DE82EF95)
-
-
-def _language_key(lang: str) -> int:
-    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
 
 def _phrase_keys(languages: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
@@ -69,102 +64,158 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _entries(
-    batch: pa.RecordBatch, length: int, frequent: np.ndarray | None, langs: dict[str, int]
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Counted stripe entries of a batch: stripe key, number of the language, prefix words, next word (0: none that counts), count."""
-    column = batch.column("lang").to_pylist()
-    for lang in set(column):
-        langs.setdefault(lang, len(langs))
-    number = np.array([langs[lang] for lang in column], np.int32)
-    of_row = np.array([_language_key(lang) for lang in langs], np.uint64)[number]
+def _marks(keys: np.ndarray) -> pa.RecordBatch:
+    """The bits to set in a bitmap for these keys: place in the bitmap, bits."""
+    cells = _cells(keys)
+    bits = (np.uint64(1) << (cells & np.uint64(63))).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array((cells >> np.uint64(6)).astype(np.int32)), pa.array(bits)], ["at", "bits"])
+
+
+def _bitmap(marks: DataFrame) -> np.ndarray:
+    """The bitmap with these bits set; at most 2^BITMAP_BITS bits reach the driver."""
+    rows = marks.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _words_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of every word of a batch (language, text), slice by slice: its language, hash and piece of text."""
+    of_row = batch.column("language").to_numpy().view(np.uint64)
     for w in words(batch.column("text"), fold=_FOLD):
-        if len(w.starts) < max(length, 1):
-            continue
-        hashes = w.hashes()
-        text = np.repeat(np.arange(w.first, w.last), np.diff(w.of_text))
-        languages = of_row[text]
-        piece = np.cumsum(w.data == 10)[w.starts] + text
-        if length == 0:
-            at, prefix, follows = np.arange(len(hashes)), languages, hashes
-        else:
-            prefix = _phrase_keys(languages, hashes, length)
-            known = _marked(frequent, prefix)
-            known &= piece[: len(prefix)] == piece[length - 1 :]
-            at = np.flatnonzero(known)
-            follows = np.zeros(len(prefix), np.uint64)
-            extends = known[:-1] & known[1:] & (piece[: len(prefix) - 1] == piece[length:])
-            follows[:-1][extends] = hashes[length:][extends]
-            prefix, follows = prefix[at], follows[at]
-        _, one, count = np.unique(mix(prefix + follows * _NEXT), return_index=True, return_counts=True)
-        start = at[one]
-        yield prefix[one], number[text[start]], hashes[start[:, None] + np.arange(length)], follows[one], count.astype(np.int32)
+        if len(w.starts):
+            text = np.repeat(np.arange(w.first, w.last), np.diff(w.of_text))
+            yield of_row[text], w.hashes(), np.cumsum(w.data == 10)[w.starts] + text
+
+
+def _cells_in(batch: pa.RecordBatch, lengths: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys of the phrases of these lengths both of whose longest parts are frequent, and their counts."""
+    for languages, hashes, piece in _words_of(batch):
+        found = []
+        for length in lengths:
+            if len(hashes) < length:
+                continue
+            keys = _phrase_keys(languages, hashes, length)
+            possible = piece[: len(keys)] == piece[length - 1 :]
+            if frequent is not None:
+                known = _marked(frequent, _phrase_keys(languages, hashes, length - 1))
+                possible &= known[:-1] & known[1:]
+            found.append(keys[possible])
+        if found:
+            yield np.unique(np.concatenate(found), return_counts=True)
+
+
+def _phrases_in(batch: pa.RecordBatch, longest: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys of the frequent phrases, their counts, and their language and words, filled up with zeros.
+
+    The phrase without words counts all words of its language.
+    """
+    for languages, hashes, piece in _words_of(batch):
+        known = np.ones(len(hashes) + 1, bool)
+        for length in range(min(longest, len(hashes)) + 1):
+            keys = _phrase_keys(languages, hashes, length) if length else mix(languages)
+            if length:
+                known = known[:-1] & known[1:] & (piece[: len(keys)] == piece[length - 1 :]) & _marked(frequent, keys)
+            at = np.flatnonzero(known[: len(keys)])
+            keys, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
+            first = at[first]
+            phrases = np.zeros((len(keys), 1 + LONGEST), np.uint64)
+            phrases[:, 0] = languages[first]
+            phrases[:, 1 : 1 + length] = hashes[first[:, None] + np.arange(length)]
+            yield keys, counts, phrases
 
 
 def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Entries of one stripe and next word as one, by stripe."""
-    prefix, language, before, follows, count = (np.concatenate(column) for column in zip(*parts))
+    """Counts of equal keys as one, by key."""
+    keys, counts, *more = (np.concatenate(column) for column in zip(*parts))
     parts.clear()
-    order = np.lexsort((follows, prefix))
-    prefix, follows = prefix[order], follows[order]
-    new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (follows[1:] != follows[:-1])]))
-    first = order[new]
-    return prefix[new], language[first], before[first], follows[new], np.add.reduceat(count[order], new)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[new], np.add.reduceat(counts[order], new), *(column[order[new]] for column in more)
 
 
-def _bytes_of(values: np.ndarray) -> pa.Array:
-    """Each row of word hashes as binary, eight bytes a word."""
-    rows, length = values.shape
-    if not length:
-        return pa.array([b""] * rows, pa.binary())
-    return pa.Array.from_buffers(pa.binary(8 * length), rows, [None, pa.py_buffer(values.astype(">u8").tobytes())]).cast(pa.binary())
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    size = values.strides[0]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * size).astype(np.int32)), pa.py_buffer(values)])
 
 
-def _stripes_of_texts(length: int, frequent: np.ndarray | None):
-    """A function from batches of (lang, text) to stripes: each prefix of `length` words with what follows it, how often."""
+def _counted(entries_in: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, ...]]], held_entries: int):
+    """A function from batches of (language, text) to counts, a row for each part of the keys.
 
-    def written(entries: tuple[np.ndarray, ...], langs: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(entries[0]), BATCH_ENTRIES):
-            yield batch_of(*(column[at : at + BATCH_ENTRIES] for column in entries), langs)
+    Without words to tell phrases apart, the 32 bits of the key after its part's stand for them.
+    """
 
-    def batch_of(prefix, language, before, follows, count, langs: dict[str, int]) -> pa.RecordBatch:
-        first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
-        offsets = pa.array(np.append(first, len(prefix)).astype(np.int32))
-        following = pa.compute.if_else(pa.array(follows != 0), _bytes_of(follows[:, None]), pa.scalar(b"", pa.binary()))
+    def rows(keys: np.ndarray, counts: np.ndarray, phrases: np.ndarray | None = None) -> pa.RecordBatch:
+        part = (keys >> np.uint64(64 - PART_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        bounds = np.append(first, len(part))
+        if phrases is None:
+            phrases = (keys >> np.uint64(32 - PART_BITS)).astype(np.uint32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(langs), pa.string()).take(pa.array(language[first])), _bytes_of(before[first]),
-             pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(count, pa.int64()))],
-            ["lang", "prefix", "next", "count"],
+            [pa.array(part[first]), _binary(phrases, bounds), _binary(counts.astype(np.uint32), bounds)], ["part", "phrases", "counts"]
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        size, langs = 0, {}
+        size = 0
         for batch in batches:
-            for entries in _entries(batch, length, frequent, langs):
+            for entries in entries_in(batch):
                 held.append(entries)
                 size += len(entries[0])
-                if size > 2 * HELD_ENTRIES:
+                if size > 2 * held_entries:
                     held = [_added_up(held)]
                     size = len(held[0][0])
-                    if size > HELD_ENTRIES:
-                        yield from written(held[0], langs)
+                    if size > held_entries:
+                        yield rows(*held[0])
                         held, size = [], 0
         if size:
-            yield from written(_added_up(held), langs)
+            yield rows(*_added_up(held))
+
+    return run
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _marks_of_full_cells(least: int):
+    """A function from the counts of a part to the marks of its cells that reach `least`."""
+
+    def run(part: pa.Table) -> pa.Table:
+        cells, counts = _added_up([(_numbers(part["phrases"], np.uint32), _numbers(part["counts"], np.uint32).astype(np.int64))])
+        keys = np.uint64(part["part"][0].as_py()) << np.uint64(64 - PART_BITS)
+        keys = keys | cells[counts >= least].astype(np.uint64) << np.uint64(32 - PART_BITS)
+        return pa.Table.from_batches([_marks(keys)])
+
+    return run
+
+
+def _phrases_of_part(least: int):
+    """A function from the counts of a part to its phrases that reach `least`, and the number of words of languages."""
+
+    def run(part: pa.Table) -> pa.Table:
+        phrases = _numbers(part["phrases"], np.uint64).reshape(-1, 1 + LONGEST)
+        keys = mix(phrases[:, 0] + (phrases[:, 1:] * _PLACES).sum(axis=1, dtype=np.uint64))
+        _, counts, phrases = _added_up([(keys, _numbers(part["counts"], np.uint32).astype(np.int64), phrases)])
+        kept = (counts >= least) | (phrases[:, 1] == 0)
+        counts, phrases = counts[kept], phrases[kept]
+        used = phrases[:, 1:] != 0
+        bounds = np.concatenate([[0], np.cumsum(used.sum(axis=1))])
+        found = _binary(phrases[:, 1:][used].astype(">u8"), bounds)
+        return pa.table({"language": phrases[:, 0].view(np.int64), "phrase": found, "count": counts})
 
     return run
 
 
 def _names_of_words(wanted: np.ndarray):
-    """A function from batches of (lang, text) to (name, word): the spelling of each word in the bitmap, once a task."""
+    """A function from batches of (language, text) to (name, word): the spelling of each word in the bitmap, once a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.zeros(0, np.uint64)
         for batch in batches:
-            column = batch.column("lang").to_pylist()
-            keys = {lang: _language_key(lang) for lang in set(column)}
-            of_row = np.array([keys[lang] for lang in column], np.uint64)
+            of_row = batch.column("language").to_numpy().view(np.uint64)
             for w in words(batch.column("text"), fold=_FOLD):
                 if not len(w.starts):
                     continue
@@ -176,46 +227,36 @@ def _names_of_words(wanted: np.ndarray):
                 if new.any():
                     told = np.concatenate([told, found[new]])
                     spelled = [w.data[w.starts[k] : w.ends[k]].tobytes().decode() for k in at[where[new]]]
-                    yield pa.RecordBatch.from_arrays([_bytes_of(found[new][:, None]), pa.array(spelled, pa.string())], ["name", "word"])
+                    yield pa.RecordBatch.from_arrays([_binary(found[new].astype(">u8"), np.arange(len(spelled) + 1)), pa.array(spelled, pa.string())], ["name", "word"])
 
     return run
 
 
-def _bitmap(phrases: DataFrame, length: int) -> np.ndarray:
-    """The bitmap cells of phrases of `length` words; at most 2^BITMAP_BITS bits reach the driver."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.frombuffer(b"".join(batch.column("phrase").to_pylist()), ">u8").astype(np.uint64).reshape(-1, length)
-            total = np.array([_language_key(lang) for lang in batch.column("lang").to_pylist()], np.uint64)
-            cells = _cells(mix(total + (found * _PLACES[:length]).sum(axis=1, dtype=np.uint64)))
-            bits = (np.uint64(1) << (cells & np.uint64(63))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array((cells >> np.uint64(6)).astype(np.int32)), pa.array(bits)], ["at", "bits"])
-
-    rows = phrases.select("lang", "phrase").mapInArrow(run, "at int, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return bitmap
+def _marks_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The marks of words (language, name)."""
+    for batch in batches:
+        names = np.frombuffer(b"".join(batch.column("name").to_pylist()), ">u8").astype(np.uint64)
+        yield _marks(_phrase_keys(batch.column("language").to_numpy().view(np.uint64), names, 1))
 
 
 def frequent_phrases(docs: DataFrame, store: StageStore, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
-    """Of documents (lang, text): phrases (lang, phrase, count) and words (lang, n).
+    """Of documents (lang, language, text): phrases (lang, phrase, count) and words (lang, n).
 
-    A phrase is the hashes of its words, eight bytes each.
+    `language` is a hash of `lang`. A phrase is the hashes of its words, eight bytes each.
     """
-    levels: list[DataFrame] = []
-    total = None
-    for length in range(longest):
-        frequent = _bitmap(levels[-1], length) if length else None
-        stripes = docs.mapInArrow(_stripes_of_texts(length, frequent), STRIPE)
-        entries = stripes.select("lang", "prefix", F.explode(F.arrays_zip("next", "count")).alias("entry")).select("lang", "prefix", "entry.*")
-        counts = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
-        if not length:
-            counts = store.write("words", counts)
-            total = store.write("totals", counts.groupBy("lang").agg(F.sum("count").alias("n")))
-        frequent_ones = counts.where((F.col("count") >= least) & (F.octet_length("next") > 0))
-        levels.append(store.write(f"phrases-{length + 1}", frequent_ones.select("lang", F.concat("prefix", "next").alias("phrase"), "count")))
-    return reduce(DataFrame.unionByName, levels), total
+    texts = docs.select("language", "text")
+    frequent = None
+    for lengths in [(1, 2), *((length,) for length in range(3, longest + 1))]:
+        cells = texts.mapInArrow(_counted(partial(_cells_in, lengths=lengths, frequent=frequent), HELD_ENTRIES), COUNTED)
+        marks = _bitmap(cells.groupBy("part").applyInArrow(_marks_of_full_cells(least), "at int, bits long"))
+        frequent = marks if frequent is None else frequent | marks
+
+    # these hold a language and up to five words each, so fewer are held at once
+    counts = texts.mapInArrow(_counted(partial(_phrases_in, longest=longest, frequent=frequent), HELD_ENTRIES // 4), COUNTED)
+    counts = counts.groupBy("part").applyInArrow(_phrases_of_part(least), "language long, phrase binary, count long")
+    counts = store.write("phrases", counts.join(docs.select("lang", "language").distinct(), "language").drop("language"))
+    is_phrase = F.octet_length("phrase") > 0
+    return counts.where(is_phrase), counts.where(~is_phrase).select("lang", F.col("count").alias("n"))
 
 
 def mine_collocations(
@@ -233,6 +274,7 @@ def mine_collocations(
     """
     store = StageStore.fresh(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce(F.col(language_column), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("language", F.xxhash64("lang"))
     counts, total = frequent_phrases(texts, store, least)
     size = F.octet_length("phrase")
     candidates = counts.where(size > 8)
@@ -254,8 +296,9 @@ def mine_collocations(
     close = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"))
     leading = store.write("leading", weakest.withColumn("place", F.rank().over(close)).where(F.col("place") <= top).drop("place"))
     word = F.expr("transform(sequence(0, CAST(octet_length(phrase) / 8 AS INT) - 1), k -> substring(phrase, 8 * k + 1, 8))")
-    used = _bitmap(leading.select("lang", F.explode(word).alias("phrase")).distinct(), 1)
-    names = texts.mapInArrow(_names_of_words(used), "name binary, word string").groupBy("name").agg(F.min("word").alias("word"))
+    used = leading.select(F.xxhash64("lang").alias("language"), F.explode(word).alias("name")).distinct()
+    used = _bitmap(used.mapInArrow(_marks_of_words, "at int, bits long"))
+    names = texts.select("language", "text").mapInArrow(_names_of_words(used), "name binary, word string").groupBy("name").agg(F.min("word").alias("word"))
     spelled = leading.select("lang", "phrase", F.posexplode(word).alias("at", "name")).join(names, "name")
     spelled = spelled.groupBy("lang", "phrase").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

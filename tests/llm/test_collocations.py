@@ -73,3 +73,20 @@ def test_only_words_of_leading_phrases_are_spelled(spark, monkeypatch):
     docs = spark.createDataFrame([("en", f"a{k} b{k}.") for k in range(20) for _ in range(3 + k)], "lang string, text string")
     assert [r["phrase"] for r in collocations.mine_collocations(docs, least=2, top=1).collect()] == ["a0 b0"]
     assert sum(int(np.bitwise_count(wanted).sum()) for wanted in asked) == 2
+
+
+def test_rows_sent_grow_with_the_texts_not_with_frequent_phrases_times_tasks(spark, monkeypatch):
+    """Four times the texts, in four times the tasks, with four times the frequent phrases."""
+
+    def rows_sent(tasks, phrases):
+        text = " ".join(f"a{k % phrases} b{k % phrases}." for k in range(4000))
+        rows = [("en", text)] * (tasks - 1) + [("en", text + " first of all." * 2)]
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, tasks), "lang string, text string")
+        sent, send = [], type(docs).mapInArrow
+        with monkeypatch.context() as patch:
+            patch.setattr(type(docs), "mapInArrow", lambda *given: sent.append(send(*given)) or sent[-1])
+            found = collocations.mine_collocations(docs, least=2, top=1).collect()
+        assert sorted(map(tuple, found)) == plain(rows, 2, 1)
+        return sum(frame.count() for frame in sent)
+
+    assert rows_sent(8, 4000) <= 5 * rows_sent(2, 1000)

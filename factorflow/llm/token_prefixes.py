@@ -6,6 +6,7 @@ last token of what comes before it. Two tokens may follow each other when mergin
 their joined characters gives the two tokens back. So each prefix of a word costs
 a few look-ups, and a text is the sum of its words. With the counts at hand, a
 cut to a token budget or the count of a cut text needs no second encoding.
+What stands between two spaces is counted once for many texts together.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from operator import sub
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,19 @@ class PrefixCounter:
         self.inside = {t for t in known if not t.endswith(self.end)}
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): k for k, m in enumerate(model["merges"])}
         self.made = {a + b: (k, (a, b)) for (a, b), k in self.ranks.items()}
-        self.tails = {t[k:] for t in self.inside | self.ending.keys() for k in range(len(t))}
+        self.heads = {t[:k] for t in self.inside | self.ending.keys() for k in range(len(t) + 1)}
         self.of_byte = {b: c for c, b in byte_characters().items()}
         self.cut = regex.compile(WORDS)
         self.composed = regex.compile(COMPOSED)
         self.marked = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.follows = WordMemory(lambda pair: self._may_follow(*pair))
-        self.before: tuple[str, list[str], list[int], list[int]] = "", [""], [0], []
+        self.reached = WordMemory(self._reach)
+        self.shorter = WordMemory(lambda token: self._longest_token(token[1:]))
+        self.before: tuple[str, list[str], list[str], list[int]] = "", [""], [""], [0]
         self.steps = WordMemory(self._steps)
         self.words = WordMemory(self._word)
+        self.word_totals = WordMemory(self._word_total)
+        self.totals = WordMemory(self._total)
 
     def _may_follow(self, last: str, token: str) -> bool:
         """Undo the merges that made the two tokens, latest first: none that joins them may come before the one undone."""
@@ -81,41 +87,60 @@ class PrefixCounter:
             else:
                 return True
 
-    def merges(self, characters: str) -> list[int]:
-        """Tokens of each prefix of a word, given as one character for each byte.
+    def _longest_token(self, text: str) -> str:
+        """The longest token inside a word that `text` ends with."""
+        return next(text[k:] for k in range(len(text)) if text[k:] in self.inside)
+
+    def _reach(self, text: str) -> tuple[str, str]:
+        """The longest end of `text` with which a token begins, and the longest token that `text` ends with."""
+        return next(text[k:] for k in range(len(text) + 1) if text[k:] in self.heads), self._longest_token(text)
+
+    def _split(self, characters: str) -> tuple[list[str], list[str], list[int]]:
+        """For each prefix of an unfinished word: its longest end with which a token begins, its last token and its tokens.
 
         Starts from what the word before has in common with it, so sorted words cost less.
         """
-        before, last, inner, counts = self.before
+        before, begun, last, inner = self.before
         shared = 0
         for a, b in zip(before, characters):
             if a != b:
                 break
             shared += 1
-        last, inner, counts = last[: shared + 1], inner[: shared + 1], counts[:shared]
-        inside, ending, follows, tails = self.inside, self.ending, self.follows, self.tails
+        begun, last, inner = begun[: shared + 1], last[: shared + 1], inner[: shared + 1]
+        reached, follows, head = self.reached, self.follows, begun[-1]
         for end in range(shared + 1, len(characters) + 1):
-            closed = opened = None
-            first = end - 1
-            while first and characters[first - 1 : end] in tails:
-                first -= 1
-            for start in range(first, end):
-                part = characters[start:end]
-                if closed is None and part in ending:
-                    pair = last[start], ending[part]
-                    if not start or follows[pair]:
-                        closed = inner[start] + 1
-                if opened is None and part in inside:
-                    pair = last[start], part
-                    if not start or follows[pair]:
-                        opened = part, inner[start] + 1
-                if closed and opened:
-                    break
-            counts.append(closed)
-            last.append(opened[0])
-            inner.append(opened[1])
-        self.before = characters, last, inner, counts
-        return counts
+            head, token = reached[head + characters[end - 1]]
+            start = end - len(token)
+            while start and not follows[last[start], token]:
+                token = self.shorter[token]
+                start = end - len(token)
+            begun.append(head)
+            last.append(token)
+            inner.append(inner[start] + 1)
+        self.before = characters, begun, last, inner
+        return begun, last, inner
+
+    def _finish(self, end: int, begun: list[str], last: list[str], inner: list[int]) -> int:
+        """Tokens of the first `end` characters as a whole word: its last token is one that ends words."""
+        head = begun[end]
+        for start in range(end - len(head), end):
+            token = self.ending.get(head[start - end :])
+            if token and (not start or self.follows[last[start], token]):
+                return inner[start] + 1
+        raise ValueError(f"{self.path} has no token for the end of a word in {head!r}")
+
+    def merges(self, characters: str) -> list[int]:
+        """Tokens of each prefix of a word, given as one character for each byte."""
+        split = self._split(characters)
+        return [self._finish(end, *split) for end in range(1, len(characters) + 1)]
+
+    def _byte_characters(self, word: str) -> str:
+        return word if word.isascii() and word.isprintable() else "".join(map(self.of_byte.__getitem__, word.encode()))
+
+    def _word_total(self, word: str) -> int:
+        """Tokens of a lower-case word."""
+        characters = self._byte_characters(word)
+        return self._finish(len(characters), *self._split(characters))
 
     def _steps(self, piece: str) -> bytes:
         """For text without a space: how much each character adds to the count, as 16-bit integers."""
@@ -176,21 +201,27 @@ class PrefixCounter:
 
     def _word(self, word: str) -> list[int]:
         """Tokens of each prefix of a lower-case word."""
-        if word.isascii():
-            counts = self.merges(word)
-        else:
-            encoded = word.encode()
-            counts = self.merges("".join(map(self.of_byte.__getitem__, encoded)))
+        counts = self.merges(self._byte_characters(word))
+        if not word.isascii():
             counts = [counts[k - 1] for k in accumulate(len(c.encode()) for c in word)]
         if word[0] == "'" and len(word) > 1 and word[1].isalpha():  # cut short, a contraction is a quote and a word
             counts = [1, *(1 + n for n in self.merges(word[1:])[:-1]), counts[-1]]
         return counts
 
-    def learn(self, texts: list[str]) -> None:
-        """Work out the words of some texts in alphabetical order."""
-        known = self.steps
-        for piece in sorted({w for text in texts for w in text.split(" ") if w not in known}, key=str.lower):
-            known[piece]
+    def _total(self, piece: str) -> int:
+        """Tokens of text without a space."""
+        words = self.word_totals
+        if piece.isascii() and piece.isalpha():
+            return words[piece.lower()]
+        plain = self.marked.split(piece)
+        return len(plain) - 1 + sum([words[w] for part in plain for w in self.cut.findall(_lower(unicodedata.normalize("NFC", part)))])
+
+    def learn(self, memory: WordMemory, pieces: list[str]) -> list:
+        """What a memory holds for some different texts without a space; new ones are worked out in alphabetical order."""
+        found = list(map(memory.get, pieces))
+        for k in sorted((k for k, known in enumerate(found) if known is None), key=lambda k: pieces[k].lower()):
+            found[k] = memory[pieces[k]]
+        return found
 
     def counts(self, text: str) -> np.ndarray:
         """Tokens of text[:1], text[:2] and so on to the whole text."""
@@ -203,26 +234,42 @@ def prefix_counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
+def _totals_and_cuts(counter: PrefixCounter, texts: pa.Array, budgets: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Tokens of each text and, for each budget, the characters of its longest prefix within it."""
+    split = pc.split_pattern(texts, " ")
+    pieces = split.flatten().dictionary_encode()
+    which = pieces.indices.to_numpy()
+    after = np.cumsum(np.array(counter.learn(counter.totals, pieces.dictionary.to_pylist()), np.int64)[which])  # tokens up to the end of each piece
+    firsts = np.append(0, np.cumsum(split.value_lengths().to_numpy()))
+    before = np.append(0, after)[firsts]
+    totals, fits = np.diff(before), []
+    sizes = pc.utf8_length(pieces.dictionary).to_numpy() + 1  # with the space that follows
+    for budget in budgets:
+        fit = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        for k in np.flatnonzero(totals > budget):
+            most = before[k] + budget
+            cut = np.searchsorted(after, most, "right")  # the piece in which the budget runs out
+            counts = counter.counts(pieces.dictionary[which[cut]].as_py())
+            within = np.flatnonzero(counts <= most - (after[cut - 1] if cut else 0))
+            fit[k] = sizes[which[firsts[k] : cut]].sum() + (within[-1] + 1 if len(within) else 0)
+        fits.append(fit)
+    return totals, fits
+
+
 def _count(path: str, budgets: Sequence[int], with_prefixes: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(path)
         for batch in batches:
             texts = batch.column("text").fill_null("")
             for first, last, _, bounds in slices(texts, LEARNED_BYTES):
-                totals, fits, prefixes = [], [[] for _ in budgets], []
-                own = texts.slice(first, last - first).to_pylist()
-                counter.learn(own)
-                for text in own:
-                    counts = counter.counts(text)
-                    totals.append(int(counts[-1]) if len(counts) else 0)
-                    for budget, fit in zip(budgets, fits):
-                        within = len(counts) if totals[-1] <= budget else int(np.flatnonzero(counts <= budget)[-1]) + 1 if counts[0] <= budget else 0
-                        fit.append(within)
-                    prefixes.append(counts if with_prefixes else None)
-                columns = [batch.column("row").slice(first, last - first), pa.array(np.diff(bounds)), pa.array(totals, pa.int64()), *(pa.array(f, pa.int64()) for f in fits)]
+                own = texts.slice(first, last - first)
+                totals, fits = _totals_and_cuts(counter, own, budgets)
+                columns = [batch.column("row").slice(first, last - first), *map(pa.array, (np.diff(bounds), totals, *fits))]
                 names = ["row", "n_bytes", "n_tokens", *(f"chars_within_{b}" for b in budgets)]
                 if with_prefixes:
-                    columns, names = [*columns, pa.array(prefixes, pa.list_(pa.int32()))], [*names, "prefix_tokens"]
+                    counter.learn(counter.steps, pc.split_pattern(own, " ").flatten().unique().to_pylist())
+                    prefixes = pa.array([counter.counts(text) for text in own.to_pylist()], pa.list_(pa.int32()))
+                    columns, names = [*columns, prefixes], [*names, "prefix_tokens"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return run

@@ -291,6 +291,31 @@ def test_long_text_without_spaces_takes_linear_time():
     assert time.monotonic() - started < 30  # encoding every prefix would take most of an hour
 
 
+def counted(texts, budgets):
+    batch = pa.RecordBatch.from_pydict({"row": pa.array(range(len(texts))), "text": pa.array(texts, pa.string())})
+    (found,) = token_prefixes._count(WORDS, budgets, False)([batch])
+    return found.to_pydict()
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_cuts_to_a_budget_are_the_longest_prefixes_within_it():
+    texts = [t[:200] if t else t for t in TEXTS] + ["  two  spaces ", "cafe\u0301s e\u0301'r\u0301e I'LL", "漢字<|endoftext|>漢字 か\u3099き\u3099", "İstanbul'İ 🇺🇸 <|ENDOFTEXT|>", "H\u0331 h\u0331 don'\u0301t", "a\0b \x1c\x7f! \x1b[0m"]
+    budgets, tokenizer = [0, 1, 2, 3, 7, 20], load(WORDS)
+    found = counted(texts, budgets)
+    for k, text in enumerate(t or "" for t in texts):
+        tokens = [len(tokenizer.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+        assert found["n_tokens"][k] == tokens[-1]
+        assert [found[f"chars_within_{b}"][k] for b in budgets] == [max(n for n, t in enumerate(tokens) if t <= b) for b in budgets]
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_prefixes_are_counted_only_where_a_budget_runs_out(monkeypatch):
+    asked, counts = [], token_prefixes.PrefixCounter.counts
+    monkeypatch.setattr(token_prefixes.PrefixCounter, "counts", lambda self, text: asked.append(text) or counts(self, text))
+    assert counted(["one two three"] * 50 + ["four " * 30], [20])["chars_within_20"] == [13] * 50 + [100]
+    assert asked == ["four"]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_packing_loses_no_token(docs):
     packed = packing.pack_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), BYTES, length=64, with_ids=True).toPandas().sort_values(["doc_id", "start"])
